@@ -27,13 +27,13 @@ _RESPONSE = T.StructType([
 ])
 
 
-def all_responses(probe_results: DataFrame) -> DataFrame:
+def all_responses(probe_results: DataFrame, keep=()) -> DataFrame:
     """Every response of every raw result, including those without a message.
 
     A row's own result is a response when the row is a direct query (no resultset) or
     carries a result; each resultset entry is a response with its own af and address.
     Columns: msm_id, prb_id, ts (the result's timestamp), fetched_at, af, dst_addr, error,
-    result, vp.
+    result, vp, plus the columns named in ``keep``.
     """
     empty = F.array().cast(T.ArrayType(_RESPONSE))
     own = F.when(F.col("resultset").isNull() | F.col("result").isNotNull(),
@@ -44,17 +44,17 @@ def all_responses(probe_results: DataFrame) -> DataFrame:
         e["result"].alias("result")))
     responses = F.concat(F.coalesce(own, empty), F.coalesce(entries, empty))
     return (probe_results
-            .select("msm_id", "prb_id", F.col("timestamp").alias("ts"), "fetched_at",
+            .select("msm_id", "prb_id", F.col("timestamp").alias("ts"), "fetched_at", *keep,
                     F.inline(responses))
             .withColumn("vp", F.concat(F.col("prb_id").cast("string"), F.lit("_"), F.col("dst_addr"))))
 
 
-def explode_responses(probe_results: DataFrame) -> DataFrame:
-    """One row per response that carries a DNS message; errors are ignored."""
-    return (all_responses(probe_results)
+def explode_responses(probe_results: DataFrame, keep=()) -> DataFrame:
+    """One row per response that carries a message; errors are ignored. Columns named in
+    ``keep`` are carried along."""
+    return (all_responses(probe_results, keep)
             .where(F.col("result.abuf").isNotNull())
-            .select("msm_id", "prb_id", "ts", "af", "dst_addr", "vp",
-                    F.col("result.abuf").alias("abuf")))
+            .select("msm_id", "prb_id", "ts", "af", "dst_addr", "vp", F.col("result.abuf").alias("abuf"), *keep))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -62,8 +62,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     The message reader is the one CPU-heavy Python stage; a small input stored as a single
     Parquet row group would otherwise decode in one task. Large inputs already have many
-    more splits than cores and are left as they are (no shuffle).
+    more splits than cores and are left as they are (no shuffle), as are streams.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

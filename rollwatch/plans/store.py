@@ -56,6 +56,13 @@ class FactStore:
         self.quarantine_path = f"{self.path}/quarantine"
         self.seed = seed
 
+    def appended(self) -> DataFrame:
+        """Typed facts appended to the store (not those it was seeded with)."""
+        rows = self._appended_rows()
+        if rows is None:
+            return self.spark.createDataFrame([], schemas.FACTS)
+        return rows.select(*schemas.FACT_COLUMNS)
+
     def _appended_rows(self) -> DataFrame | None:
         if not path_exists(self.spark, self.facts_path):
             return None
@@ -133,12 +140,13 @@ def _day_start(day) -> int:
 
 
 def stage_responses(raw: DataFrame, registry: DataFrame, staging_path: str,
-                    zone: str = DEFAULT_ZONE) -> DataFrame:
+                    zone: str = DEFAULT_ZONE, replace: bool = False) -> DataFrame:
     """Decode every response of ``raw`` once and write the result to ``staging_path``.
 
     The staged table holds, per response, its measurement stamp (NULL when unregistered),
     whether the message was readable, the raw text and reason of unreadable ones, and the
-    fact payloads of readable ones. Returns the staged table read back.
+    fact payloads of readable ones. Returns the staged table read back. With ``replace``,
+    an earlier attempt at the same path (a replayed micro-batch) is overwritten.
     """
     dims = bounded_broadcast(registry.select("msm_id", "monitoring_goal", "query_type", "target"))
     stamped = explode_responses(raw).join(dims, "msm_id", "left")
@@ -147,7 +155,7 @@ def stage_responses(raw: DataFrame, registry: DataFrame, staging_path: str,
         "msm_id", "prb_id", "monitoring_goal", "query_type", "target", "ts", "vp", "malformed",
         F.when(F.col("malformed"), F.col("abuf")).alias("abuf"), "reason",
         F.when(~F.col("malformed"), fact_payloads(zone)).alias("payloads"))
-    staged.write.mode("errorifexists").parquet(staging_path)
+    staged.write.mode("overwrite" if replace else "errorifexists").parquet(staging_path)
     return raw.sparkSession.read.parquet(staging_path)
 
 
