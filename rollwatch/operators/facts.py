@@ -29,17 +29,19 @@ def check_goal(goal: str, record: str | None = None) -> None:
         raise ValueError(f"unknown record {record!r}; expected one of {KEY_RECORDS}")
 
 
-def stored_facts(measurement_data: DataFrame) -> DataFrame:
+def stored_facts(measurement_data: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse the exported fact store into typed facts, each fact once.
 
     The JSON payload becomes the five payload columns (field order and spacing do not
     matter, missing fields are NULL); rows whose payload is not a JSON object are dropped.
+    With ``dedupe=False`` repeated facts are kept: for consumers that only take minima,
+    maxima or distinct counts this saves a shuffle of the whole store.
     """
-    return (measurement_data
-            .where(is_json_object("vals"))
-            .select(*schemas.FACT_KEY, parse_payload("vals").alias("p"))
-            .select(*schemas.FACT_KEY, *[F.col(f"p.{c}").alias(c) for c in schemas.PAYLOAD_COLUMNS])
-            .distinct())
+    facts = (measurement_data
+             .where(is_json_object("vals"))
+             .select(*schemas.FACT_KEY, parse_payload("vals").alias("p"))
+             .select(*schemas.FACT_KEY, *[F.col(f"p.{c}").alias(c) for c in schemas.PAYLOAD_COLUMNS]))
+    return facts.distinct() if dedupe else facts
 
 
 def select_measurements(registry: DataFrame, goal: str, record: str | None = None,

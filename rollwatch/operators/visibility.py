@@ -143,28 +143,39 @@ def key_class_census(obs: DataFrame) -> DataFrame:
             .withColumn("reported", F.col("key_class").isin(REPORTED_KEY_CLASSES)))
 
 
-def key_report(obs: DataFrame, width=None) -> DataFrame:
-    """Report rows of one goal: for each record, every reported series present gets a row in
-    every bucket holding any observation of that record, with probes (0 where absent) and
-    the share of the class's responding VPs (NULL where the class had none).
-
-    Columns: goal, record, bucket, target, key_class, key_tag, probes, share.
-    """
+def observation_rows(obs: DataFrame, width=None) -> DataFrame:
+    """Key observations reduced to what the reports need, one row per (goal, record, bucket,
+    target, key_class, key_tag, vp); facts without a key tag are kept, for their bucket."""
     goal_width = (F.when(F.col("monitoring_goal") == "pubdelay", F.lit(PUBLICATION_WIDTH))
                   .when(F.col("query_type") == "ds", F.lit(TTL_DS)).otherwise(F.lit(TTL_DNSKEY)))
     w = goal_width if width is None else (F.lit(width) if isinstance(width, int) else width)
-    all_buckets = (obs.select(F.col("monitoring_goal").alias("goal"), F.col("query_type").alias("record"),
-                              bucket_start("ts", w).alias("bucket"), w.alias("width"))
-                   .distinct())
-    rows = key_rows(obs, width).where(F.col("key_class").isin(REPORTED_KEY_CLASSES))
-    vis = visibility(rows)
-    resp = responding_vps(rows)
-    dense = densify(vis, all_buckets.select("goal", "record", "bucket"),
-                    all_buckets.select("goal", "record", "width").distinct())
+    return (obs.select(F.col("monitoring_goal").alias("goal"), F.col("query_type").alias("record"),
+                       bucket_start("ts", w).alias("bucket"), w.alias("width"), "target",
+                       key_class("flags").alias("key_class"), "key_tag", "vp")
+            .distinct())
+
+
+def key_report_from_rows(rows: DataFrame) -> DataFrame:
+    """Report rows from observation rows: for each goal and record, every reported series
+    present gets a row in every bucket holding any observation of that record, with probes
+    (0 where absent) and the share of the class's responding VPs (NULL where the class had
+    none). Columns: goal, record, bucket, target, key_class, key_tag, probes, share.
+    """
+    buckets = rows.select("goal", "record", "bucket").distinct()
+    widths = rows.select("goal", "record", "width").distinct()
+    keyed = rows.where(F.col("key_tag").isNotNull() & F.col("key_class").isin(REPORTED_KEY_CLASSES))
+    vis = keyed.groupBy(*TAG_KEY).agg(F.count(F.lit(1)).alias("probes"))
+    resp = responding_vps(keyed)
+    dense = densify(vis, buckets, widths)
     return (dense.join(resp, CLASS_KEY, "left")
             .select(*TAG_KEY, "probes", percent("probes", "responding").alias("share")))
 
 
+def key_report(obs: DataFrame, width=None) -> DataFrame:
+    """Report rows of observations (see :func:`key_report_from_rows`)."""
+    return key_report_from_rows(observation_rows(obs, width))
+
+
 # Reference SQL (DuckDB). keyrows: key observations of both goals with their buckets.
 
 KEY_ROWS_CTE = f"""
@@ -245,3 +256,28 @@ FROM obs
 WHERE monitoring_goal IN ('pubdelay', 'propdelay') AND query_type IN ('dnskey', 'ds')
 GROUP BY ALL
 """
+
+# The key visibility report over a fact store given as the measurement_data view: dense
+# series per goal and record over every bucket holding an observation, with shares.
+KEY_REPORT_SQL = f"""
+WITH {OBSERVATIONS_CTE},
+rows AS (
+  SELECT monitoring_goal AS goal, query_type AS record,
+    ts - ts % (CASE WHEN monitoring_goal = 'pubdelay' THEN 300 ELSE 3600 END) AS bucket,
+    target, COALESCE(CAST(flags AS VARCHAR), 'DS') AS key_class, key_tag, vp
+  FROM obs WHERE monitoring_goal IN ('pubdelay', 'propdelay') AND query_type IN ('dnskey', 'ds')),
+buckets AS (SELECT DISTINCT goal, record, bucket FROM rows),
+keyed AS (SELECT * FROM rows WHERE key_tag IS NOT NULL AND key_class IN ('256', '257', 'DS')),
+vis AS (SELECT goal, record, bucket, target, key_class, key_tag, count(DISTINCT vp) AS probes
+        FROM keyed GROUP BY ALL),
+resp AS (SELECT goal, record, bucket, target, key_class, count(DISTINCT vp) AS responding
+         FROM keyed GROUP BY ALL),
+series AS (SELECT DISTINCT goal, record, target, key_class, key_tag FROM vis)
+SELECT s.goal, s.record, b.bucket, s.target, s.key_class, s.key_tag, COALESCE(v.probes, 0) AS probes,
+  round_even(CAST(COALESCE(v.probes, 0) AS DOUBLE) / r.responding * 100.0 * 100.0, 0) / 100.0 AS share
+FROM series s JOIN buckets b USING (goal, record)
+LEFT JOIN vis v ON v.goal = s.goal AND v.record = s.record AND v.bucket = b.bucket AND v.target = s.target
+  AND v.key_class = s.key_class AND v.key_tag = s.key_tag
+LEFT JOIN resp r ON r.goal = s.goal AND r.record = s.record AND r.bucket = b.bucket AND r.target = s.target
+  AND r.key_class = s.key_class
+"""

@@ -26,16 +26,18 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return load_tables(spark, data_dir)
 
 
-def _facts(t: Tables) -> DataFrame:
-    return facts_ops.stored_facts(t.measurement_data)
+def _facts(t: Tables, dedupe: bool = True) -> DataFrame:
+    return facts_ops.stored_facts(t.measurement_data, dedupe)
 
 
-def _obs(t: Tables, goal: str, records=None) -> DataFrame:
-    return facts_ops.observations(_facts(t), t.measurements, t.excluded_vps, goal, records)
+def _obs(t: Tables, goal: str, records=None, dedupe: bool = True) -> DataFrame:
+    return facts_ops.observations(_facts(t, dedupe), t.measurements, t.excluded_vps, goal, records)
 
 
 def _key_rows(t: Tables, goal: str) -> DataFrame:
-    return visibility.key_rows(_obs(t, goal, KEY_RECORDS))
+    """Key rows for analyses that take distinct counts, minima and maxima only, so repeated
+    facts need not be removed first."""
+    return visibility.key_rows(_obs(t, goal, KEY_RECORDS, dedupe=False))
 
 
 def _all_key_rows(t: Tables) -> DataFrame:
@@ -148,14 +150,15 @@ def observations_in_range(spark, data_dir, goal=PROP, record="dnskey", start=177
 
 def high_water_marks(spark, data_dir):
     t = _tables(spark, data_dir)
-    return facts_ops.high_water_marks(t.measurements, _facts(t))
+    return facts_ops.high_water_marks(t.measurements, _facts(t, dedupe=False))
 
 
 def refresh_ranges(spark, data_dir, stop=None, lookback=300):
     t = _tables(spark, data_dir)
     if stop is None:
         stop = store.latest_result_time(t.probe_results)
-    return facts_ops.refresh_ranges(facts_ops.high_water_marks(t.measurements, _facts(t)), stop, lookback)
+    return facts_ops.refresh_ranges(facts_ops.high_water_marks(t.measurements, _facts(t, dedupe=False)), stop,
+                                    lookback)
 
 
 def oldest_measurement(spark, data_dir):
@@ -219,10 +222,8 @@ def groundtruth_run(spark, data_dir, start=None, stop=None):
 
 
 def key_report_json(spark, data_dir):
-    t = _tables(spark, data_dir)
-    pub = reports.key_report(t, new_run_dir(spark, "publication"), PUB).withColumn("goal", F.lit(PUB))
-    prop = reports.key_report(t, new_run_dir(spark, "propagation"), PROP).withColumn("goal", F.lit(PROP))
-    return reports.key_report_json(pub.unionByName(prop))
+    rows = reports.key_reports(_tables(spark, data_dir), new_run_dir(spark, "key-reports"), [PUB, PROP])
+    return reports.key_report_json(rows)
 
 
 def trust_report_json(spark, data_dir):

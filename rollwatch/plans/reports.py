@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollwatch.operators import facts as facts_ops
 from rollwatch.operators import trust, visibility
 from rollwatch.operators.responses import DEFAULT_ZONE
-from rollwatch.plans.store import FactStore, refresh, write_snapshot
+from rollwatch.plans.store import FactStore, materialize, refresh, write_snapshot
 from rollwatch.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -36,28 +36,41 @@ def check_record(record: str) -> None:
         raise ValueError(f"record must be one of {facts_ops.KEY_RECORDS}, not {record!r}")
 
 
-def refreshed_store(tables: Tables, run_dir: str, goal: str, stop: int | None = None,
-                    zone: str = DEFAULT_ZONE) -> FactStore:
-    """The fact store after loading the goal's new raw results (as the refresh job does)."""
+def refreshed_store(tables: Tables, run_dir: str, goals, zone: str = DEFAULT_ZONE) -> FactStore:
+    """The fact store after loading the goals' new raw results (as the refresh job does)."""
     store = FactStore(tables.spark, f"{run_dir}/store", seed=tables.measurement_data)
-    registry = tables.measurements.where(F.col("monitoring_goal") == goal)
-    refresh(tables.probe_results, registry, store, f"{run_dir}/refresh-{goal}", stop=None, zone=zone)
+    registry = tables.measurements.where(F.col("monitoring_goal").isin(list(goals)))
+    refresh(tables.probe_results, registry, store, f"{run_dir}/refresh", stop=None, zone=zone)
     return store
 
 
+def key_reports(tables: Tables, run_dir: str, goals, records=("dnskey", "ds"), start: str | None = None,
+                stop: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Visibility reports of several goals ('pubdelay', 'propdelay') after one refresh.
+
+    The observations' key rows are written once to the run folder; buckets, visibility and
+    responding VPs are all computed from that table. Columns: goal, record, bucket, target,
+    key_class, key_tag, probes, share.
+    """
+    for record in records:
+        check_record(record)
+    lo, hi = parse_date(start), parse_date(stop)
+    store = refreshed_store(tables, run_dir, goals, zone=zone)
+    facts = store.read(goals=list(goals), dedupe=False)
+    obs = facts_ops.union_observations(*[
+        facts_ops.observations(facts, tables.measurements, tables.excluded_vps, goal, list(records), lo, hi)
+        for goal in goals])
+    rows = materialize(visibility.observation_rows(obs), f"{run_dir}/key-rows")
+    return visibility.key_report_from_rows(rows)
+
+
 def key_report(tables: Tables, run_dir: str, goal: str, records=("dnskey", "ds"), start: str | None = None,
                stop: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Visibility report of ``goal`` ('pubdelay' or 'propdelay') for the given records.
 
     Columns: record, bucket, target, key_class, key_tag, probes, share.
     """
-    for record in records:
-        check_record(record)
-    lo, hi = parse_date(start), parse_date(stop)
-    store = refreshed_store(tables, run_dir, goal, zone=zone)
-    obs = facts_ops.observations(store.read(), tables.measurements, tables.excluded_vps, goal,
-                                 list(records), lo, hi)
-    return (visibility.key_report(obs)
+    return (key_reports(tables, run_dir, [goal], records, start, stop, zone)
             .select("record", "bucket", "target", "key_class", "key_tag", "probes", "share"))
 
 
@@ -65,10 +78,10 @@ def trustchain_states(tables: Tables, run_dir: str, start: str | None = None, st
                       zone: str = DEFAULT_ZONE):
     """Return-code matrix and VP states over the refreshed trust-chain facts."""
     lo, hi = parse_date(start), parse_date(stop)
-    store = refreshed_store(tables, run_dir, "trustchain", zone=zone)
-    obs = facts_ops.observations(store.read(), tables.measurements, tables.excluded_vps, "trustchain",
-                                 None, lo, hi)
-    matrix = trust.return_code_matrix(obs)
+    store = refreshed_store(tables, run_dir, ["trustchain"], zone=zone)
+    obs = facts_ops.observations(store.read(goals=["trustchain"]), tables.measurements, tables.excluded_vps,
+                                 "trustchain", None, lo, hi)
+    matrix = materialize(trust.return_code_matrix(obs), f"{run_dir}/matrix")
     return matrix, trust.vp_trust_states(matrix)
 
 

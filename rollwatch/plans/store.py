@@ -68,12 +68,13 @@ class FactStore:
             return None
         return self.spark.read.schema(STORED).parquet(self.facts_path)
 
-    def read(self, goals=None, query_types=None, days=None) -> DataFrame:
+    def read(self, goals=None, query_types=None, days=None, dedupe: bool = True) -> DataFrame:
         """Every stored fact once, optionally only those of some goals, types and days
-        (a partition filter on the appended part, a pushed-down filter on the seed)."""
+        (a partition filter on the appended part, a pushed-down filter on the seed).
+        ``dedupe=False`` keeps repeated seed rows (see ``stored_facts``)."""
         parts = []
         if self.seed is not None:
-            seed = facts_ops.stored_facts(self.seed)
+            seed = facts_ops.stored_facts(self.seed, dedupe)
             if goals is not None:
                 seed = seed.where(F.col("monitoring_goal").isin(goals))
             if query_types is not None:
@@ -183,7 +184,7 @@ def ingest(raw: DataFrame, registry: DataFrame, store: FactStore, run_dir: str,
 
 def refresh_ranges_for(store: FactStore, registry: DataFrame, stop: int, lookback: int = 300) -> DataFrame:
     """Load ranges per registered measurement from the store's high-water marks."""
-    marks = facts_ops.high_water_marks(registry, store.read())
+    marks = facts_ops.high_water_marks(registry, store.read(dedupe=False))
     return facts_ops.refresh_ranges(marks, stop, lookback)
 
 
@@ -205,6 +206,13 @@ def refresh(raw: DataFrame, registry: DataFrame, store: FactStore, run_dir: str,
     return ingest(loaded, registry, store, run_dir, zone)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table to ``path`` and read it back: later branches of a plan
+    share it instead of recomputing it, and its lineage ends here."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a small table (registry, exclusion set) as a new snapshot and read it back."""
     df.coalesce(1).write.mode("errorifexists").parquet(path)

@@ -11,11 +11,17 @@ import duckdb
 TABLES = ["probe_results", "measurements", "measurement_data", "excluded_vps", "nameservers"]
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(data_dir: str, sql: str, extra_facts=None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over the tables of ``data_dir``; ``extra_facts`` (a pandas frame in export
+    form) is appended to measurement_data."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        source = f"SELECT * FROM read_parquet('{data_dir}/{name}.parquet')"
+        if name == "measurement_data" and extra_facts is not None:
+            con.register("extra_facts", extra_facts)
+            source += " UNION ALL SELECT * FROM extra_facts"
+        con.execute(f"CREATE VIEW {name} AS {source}")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()
