@@ -114,8 +114,10 @@ class FactStore:
         existing = self.read(goals, types, days)
         new = facts_ops.new_facts(cands.drop("day"), existing)
         batch = uuid.uuid4().hex
+        # Rebalance (not a plain hash repartition): adaptive execution splits a partition
+        # value holding a large share of the facts over several writers and merges small ones.
         (new.withColumn("batch", F.lit(batch)).withColumn("day", utc_day())
-         .repartition(*PARTITIONS)
+         .hint("rebalance", *PARTITIONS)
          .write.mode("append").partitionBy(*PARTITIONS).parquet(self.facts_path))
         return (self.spark.read.schema(STORED).parquet(self.facts_path)
                 .where((F.col("batch") == batch) & F.col("monitoring_goal").isin(goals)
@@ -201,7 +203,7 @@ def refresh(raw: DataFrame, registry: DataFrame, store: FactStore, run_dir: str,
         stop = latest_result_time(raw)
     if stop is None:
         return raw.sparkSession.createDataFrame([], schemas.FACTS)
-    ranges = refresh_ranges_for(store, registry, stop, lookback)
+    ranges = materialize(refresh_ranges_for(store, registry, stop, lookback), f"{run_dir}/ranges")
     loaded = facts_ops.load_ranges(raw, ranges)
     return ingest(loaded, registry, store, run_dir, zone)
 
