@@ -18,9 +18,9 @@ ROUND_WIDTHS = {"pubdelay": 300, "propdelay": 3600, "trustchain": 1800}
 def vp_reliability(probe_results: DataFrame) -> DataFrame:
     """Per VP: responses, errors, responses without a message, unreadable messages and
     return codes of the readable ones. Responses without an address are skipped."""
-    responses = (all_responses(probe_results)
+    responses = (all_responses(probe_results, fields=("dst_addr", "error", "abuf"))
                  .where(F.col("dst_addr").isNotNull())
-                 .select("vp", "error", F.col("result.abuf").alias("abuf")))
+                 .select("vp", "error", "abuf"))
     decoded = decode(responses)
     readable = F.col("abuf").isNotNull() & ~F.coalesce(F.col("malformed"), F.lit(False))
     rc = F.col("return_code")

@@ -19,42 +19,44 @@ from rollwatch.operators.joins import bounded_broadcast
 
 DEFAULT_ZONE = "rollme.test."
 
-_RESPONSE = T.StructType([
-    T.StructField("af", T.IntegerType()),
-    T.StructField("dst_addr", T.StringType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("result", schemas.RESULT),
-])
+RESPONSE_FIELDS = ("af", "dst_addr", "error", "abuf")
+_FIELD_TYPES = {"af": T.IntegerType(), "dst_addr": T.StringType(), "error": T.StringType(),
+                "abuf": T.StringType()}
+_ENTRY_FIELD = {"af": "resultset.af", "dst_addr": "resultset.dst_addr", "error": "resultset.error",
+                "abuf": "resultset.result.abuf"}
+_OWN_FIELD = {"af": "af", "dst_addr": "dst_addr", "error": "error", "abuf": "result.abuf"}
 
 
-def all_responses(probe_results: DataFrame, keep=()) -> DataFrame:
+def all_responses(probe_results: DataFrame, keep=(), fields=RESPONSE_FIELDS) -> DataFrame:
     """Every response of every raw result, including those without a message.
 
     A row's own result is a response when the row is a direct query (no resultset) or
     carries a result; each resultset entry is a response with its own af and address.
-    Columns: msm_id, prb_id, ts (the result's timestamp), fetched_at, af, dst_addr, error,
-    result, vp, plus the columns named in ``keep``.
+    Columns: msm_id, prb_id, ts (the result's timestamp), the response ``fields`` (af,
+    dst_addr, error, abuf), vp, plus the columns named in ``keep``. Entries are assembled
+    from per-field arrays (``arrays_zip``), so the scan reads only the nested fields used.
     """
-    empty = F.array().cast(T.ArrayType(_RESPONSE))
-    own = F.when(F.col("resultset").isNull() | F.col("result").isNotNull(),
-                 F.array(F.struct(F.col("af").alias("af"), F.col("dst_addr").alias("dst_addr"),
-                                  F.col("error").alias("error"), F.col("result").alias("result"))))
-    entries = F.transform(F.col("resultset"), lambda e: F.struct(
-        e["af"].alias("af"), e["dst_addr"].alias("dst_addr"), e["error"].alias("error"),
-        e["result"].alias("result")))
-    responses = F.concat(F.coalesce(own, empty), F.coalesce(entries, empty))
+    fields = list(dict.fromkeys(list(fields) + ["dst_addr"]))
+    struct_type = T.ArrayType(T.StructType([T.StructField(f, _FIELD_TYPES[f]) for f in fields]))
+    empty = F.array().cast(struct_type)
+    # An array of entry fields is NULL exactly when the resultset is NULL; testing it (not the
+    # whole column) keeps the other nested fields out of the scan.
+    no_resultset = F.col("resultset.dst_addr").isNull()
+    own = F.when(no_resultset | F.col("result").isNotNull(),
+                 F.array(F.struct(*[F.col(_OWN_FIELD[f]).alias(f) for f in fields])))
+    entries = F.arrays_zip(*[F.col(_ENTRY_FIELD[f]).alias(f) for f in fields]).cast(struct_type)
+    responses = F.concat(F.coalesce(own.cast(struct_type), empty), F.coalesce(entries, empty))
     return (probe_results
-            .select("msm_id", "prb_id", F.col("timestamp").alias("ts"), "fetched_at", *keep,
-                    F.inline(responses))
+            .select("msm_id", "prb_id", F.col("timestamp").alias("ts"), *keep, F.inline(responses))
             .withColumn("vp", F.concat(F.col("prb_id").cast("string"), F.lit("_"), F.col("dst_addr"))))
 
 
 def explode_responses(probe_results: DataFrame, keep=()) -> DataFrame:
     """One row per response that carries a message; errors are ignored. Columns named in
     ``keep`` are carried along."""
-    return (all_responses(probe_results, keep)
-            .where(F.col("result.abuf").isNotNull())
-            .select("msm_id", "prb_id", "ts", "af", "dst_addr", "vp", F.col("result.abuf").alias("abuf"), *keep))
+    return (all_responses(probe_results, keep, fields=("af", "dst_addr", "abuf"))
+            .where(F.col("abuf").isNotNull())
+            .select("msm_id", "prb_id", "ts", "af", "dst_addr", "vp", "abuf", *keep))
 
 
 def spread(df: DataFrame) -> DataFrame:
