@@ -38,10 +38,24 @@ def key_tag(flags, protocol, algorithm, key_b64) -> Column:
     return ((total.bitwiseAND(0xFFFF) + F.shiftright(total, 16)).bitwiseAND(0xFFFF)).cast("int")
 
 
-def bucket_start(ts, width) -> Column:
-    """Start of the tumbling bucket of width ``width`` seconds holding ``ts`` (epoch origin)."""
+def bucket_start(ts, width, origin=None) -> Column:
+    """Start of the tumbling bucket of width ``width`` seconds holding ``ts``.
+
+    Buckets are aligned to the epoch by default, so they do not move with the selected
+    range; ``origin`` (a number or column) aligns them to another instant instead.
+    """
     w = F.lit(width) if isinstance(width, int) else _col(width)
-    return (_col(ts) - F.pmod(_col(ts), w)).cast("long")
+    if origin is None:
+        return (_col(ts) - F.pmod(_col(ts), w)).cast("long")
+    o = F.lit(origin) if isinstance(origin, int) else _col(origin)
+    return (_col(ts) - F.pmod(_col(ts) - o, w)).cast("long")
+
+
+def start_day_origin(df, ts: str = "ts") -> int | None:
+    """Midnight UTC of the day of the earliest ``ts`` (one number, from one aggregate): the
+    alignment of buckets that start on the first day of the data."""
+    first = df.agg(F.min(ts)).first()[0]
+    return None if first is None else int(first - first % 86400)
 
 
 def key_class(flags="flags") -> Column:

@@ -51,12 +51,15 @@ def all_responses(probe_results: DataFrame, keep=(), fields=RESPONSE_FIELDS) ->
             .withColumn("vp", F.concat(F.col("prb_id").cast("string"), F.lit("_"), F.col("dst_addr"))))
 
 
-def explode_responses(probe_results: DataFrame, keep=()) -> DataFrame:
-    """One row per response that carries a message; errors are ignored. Columns named in
-    ``keep`` are carried along."""
-    return (all_responses(probe_results, keep, fields=("af", "dst_addr", "abuf"))
-            .where(F.col("abuf").isNotNull())
-            .select("msm_id", "prb_id", "ts", "af", "dst_addr", "vp", "abuf", *keep))
+def explode_responses(probe_results: DataFrame, keep=(), drop_errors: bool = False) -> DataFrame:
+    """One row per response that carries a message. A response that reports an error but
+    still has a message is kept unless ``drop_errors``. Columns named in ``keep`` are
+    carried along."""
+    fields = ("af", "dst_addr", "abuf", "error") if drop_errors else ("af", "dst_addr", "abuf")
+    responses = all_responses(probe_results, keep, fields=fields).where(F.col("abuf").isNotNull())
+    if drop_errors:
+        responses = responses.where(F.col("error").isNull())
+    return responses.select("msm_id", "prb_id", "ts", "af", "dst_addr", "vp", "abuf", *keep)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -117,27 +120,35 @@ def dnskey_key_tags(probe_results: DataFrame) -> DataFrame:
                     "responses"))
 
 
-def _zone_answers(probe_results: DataFrame, record_type: str, zone: str) -> DataFrame:
+def owned_by(name, zone: str, fold_case: bool = False):
+    """Whether an owner name is the zone: exact by default (letter case and trailing dot
+    matter); with ``fold_case``, letter case is ignored."""
+    if fold_case:
+        return F.lower(name) == zone.lower()
+    return name == zone
+
+
+def _zone_answers(probe_results: DataFrame, record_type: str, zone: str, fold_case: bool = False) -> DataFrame:
     decoded = (decode(explode_responses(probe_results))).where(~F.col("malformed"))
     return (decoded
             .select("msm_id", "ts", "vp", F.explode(F.filter(
-                "answers", lambda a: (a["type"] == record_type) & (a["name"] == zone))).alias("a")))
+                "answers", lambda a: (a["type"] == record_type) & owned_by(a["name"], zone, fold_case))).alias("a")))
 
 
-def dnskey_observations(probe_results: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def dnskey_observations(probe_results: DataFrame, zone: str = DEFAULT_ZONE, fold_case: bool = False) -> DataFrame:
     """The zone's DNSKEY answers, one row per key seen by a VP at a time (owner must equal
-    the zone exactly, letter case and trailing dot included)."""
-    return (_zone_answers(probe_results, "DNSKEY", zone)
+    the zone exactly, letter case and trailing dot included, unless ``fold_case``)."""
+    return (_zone_answers(probe_results, "DNSKEY", zone, fold_case)
             .select("msm_id", "ts", "vp", F.col("a.flags").alias("flags"),
                     F.col("a.protocol").alias("protocol"), F.col("a.algorithm").alias("algorithm"),
                     F.col("a.tag").alias("key_tag"))
             .distinct())
 
 
-def ds_observations(probe_results: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def ds_observations(probe_results: DataFrame, zone: str = DEFAULT_ZONE, fold_case: bool = False) -> DataFrame:
     """The zone's DS answers, one row per key tag seen by a VP at a time; digests of one tag
     collapse."""
-    return (_zone_answers(probe_results, "DS", zone)
+    return (_zone_answers(probe_results, "DS", zone, fold_case)
             .select("msm_id", "ts", "vp", F.col("a.tag").alias("key_tag"))
             .distinct())
 
@@ -159,7 +170,7 @@ def trust_return_codes(probe_results: DataFrame, registry: DataFrame) -> DataFra
             .distinct())
 
 
-def fact_payloads(zone: str = DEFAULT_ZONE):
+def fact_payloads(zone: str = DEFAULT_ZONE, fold_case: bool = False):
     """Array column of the fact payloads of one stamped, decoded, readable response.
 
     Key measurements give one payload per DNSKEY or DS answer owned by the zone (exact
@@ -167,7 +178,7 @@ def fact_payloads(zone: str = DEFAULT_ZONE):
     """
     null_int = F.lit(None).cast("int")
     key_facts = F.transform(
-        F.filter("answers", lambda a: a["type"].isin("DNSKEY", "DS") & (a["name"] == zone)),
+        F.filter("answers", lambda a: a["type"].isin("DNSKEY", "DS") & owned_by(a["name"], zone, fold_case)),
         lambda a: F.struct(
             F.when(a["type"] == "DNSKEY", a["algorithm"]).alias("algorithm"),
             F.when(a["type"] == "DNSKEY", a["protocol"]).alias("protocol"),

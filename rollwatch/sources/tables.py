@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollwatch import schemas
 
@@ -56,3 +57,16 @@ class Tables:
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
+
+
+def read_results(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Raw probe results as downloaded: JSON lines (one result per line) or Parquet.
+
+    Read with the fixed raw schema; a failure object under ``error`` is kept as its JSON
+    text. When the files carry no ``fetched_at``, the download time is taken from each
+    file's modification time (Spark's file metadata column).
+    """
+    reader = spark.read.schema(schemas.PROBE_RESULTS)
+    raw = reader.json(path) if fmt == "json" else reader.format(fmt).load(path)
+    fetched = F.coalesce(F.col("fetched_at"), F.col("_metadata.file_modification_time"))
+    return raw.withColumn("fetched_at", fetched)

@@ -135,3 +135,38 @@ def test_append_observations_law(spark):
     once = facts_ops.append_observations(facts.limit(2), facts)
     twice = facts_ops.append_observations(once, facts.union(facts))
     assert once.count() == twice.count() == facts.count()
+
+
+def test_options_fold_case_and_drop_errors(spark):
+    raw = spark.createDataFrame(raw_rows(), schemas.PROBE_RESULTS)
+    folded = responses.dnskey_observations(raw, ZONE, fold_case=True).collect()
+    # The owner written RollMe.Test. adds nothing new: its key equals the zone's KSK.
+    assert len(folded) == len(responses.dnskey_observations(raw, ZONE).collect())
+    assert responses.explode_responses(raw).count() - responses.explode_responses(raw, drop_errors=True).count() == 0
+    errored = spark.createDataFrame(
+        [(5, 1, 1, 4, 1, "10.0.0.1", "192.0.2.9", '{"timeout": 5000}', (SERVFAIL, 1.0, 1), None, T0)],
+        schemas.PROBE_RESULTS)
+    assert responses.explode_responses(errored).count() == 1
+    assert responses.explode_responses(errored, drop_errors=True).count() == 0
+
+
+def test_read_results_from_json_archive(spark, tmp_path):
+    import json
+    # A downloaded archive made up for the test: one direct result, failure object as JSON.
+    line = {"msm_id": 1, "prb_id": 10, "timestamp": 1000, "af": 4, "fw": 5080, "src_addr": "10.0.0.1",
+            "dst_addr": "192.0.2.53", "error": {"timeout": 5000}, "result": {"abuf": SERVFAIL, "rt": 1.5, "size": 29}}
+    path = tmp_path / "results.json"
+    path.write_text(json.dumps(line) + "\n")
+    from rollwatch.sources import read_results
+    row = read_results(spark, str(path)).first()
+    assert (row.msm_id, row.result.abuf, json.loads(row.error)) == (1, SERVFAIL, {"timeout": 5000})
+    assert row.fetched_at is not None
+
+
+def test_start_day_origin(spark):
+    from rollwatch.functions.columns import bucket_start, start_day_origin
+    df = spark.createDataFrame([(1704067300,)], "ts bigint")
+    assert df.select(bucket_start("ts", 7000)).first()[0] == 1704066000
+    origin = start_day_origin(df)
+    assert origin == 1704067200
+    assert df.select(bucket_start("ts", 7000, origin)).first()[0] == 1704067200
