@@ -391,9 +391,3 @@ def exclusion_impact(spark, data_dir):
 
 def daily_fact_volume(spark, data_dir):
     return quality.daily_fact_volume(_facts(_tables(spark, data_dir)))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           {"DataFrame", "SparkSession", "F", "schemas", "facts_ops", "keys", "quality", "responses", "trust",
-            "visibility", "reports", "store", "new_run_dir", "Tables", "load_tables", "annotations",
-            "PUB", "PROP", "TRUST", "KEY_RECORDS", "EXAMPLE_NEW_MEASUREMENTS"}]

@@ -124,6 +124,26 @@ class FactStore:
                        & F.col("query_type").isin(types) & F.col("day").isin(days))
                 .select(*schemas.FACT_COLUMNS))
 
+    def import_seed(self) -> DataFrame:
+        """Convert the seed (export form, JSON payloads) into typed facts in the partitioned
+        store, once; later reads then prune partitions instead of parsing JSON. Returns the
+        facts imported (those the store did not hold yet)."""
+        if self.seed is None:
+            return self.spark.createDataFrame([], schemas.FACTS)
+        seed, self.seed = self.seed, None
+        return self.append_all(facts_ops.stored_facts(seed))
+
+    def append_all(self, facts: DataFrame) -> DataFrame:
+        """Append distinct facts the store lacks without listing touched partitions first
+        (for a large first load, where every partition is touched anyway)."""
+        new = facts_ops.new_facts(facts, self.read())
+        batch = uuid.uuid4().hex
+        (new.withColumn("batch", F.lit(batch)).withColumn("day", utc_day())
+         .hint("rebalance", *PARTITIONS)
+         .write.mode("append").partitionBy(*PARTITIONS).parquet(self.facts_path))
+        return (self.spark.read.schema(STORED).parquet(self.facts_path)
+                .where(F.col("batch") == batch).select(*schemas.FACT_COLUMNS))
+
     def quarantine(self, messages: DataFrame) -> None:
         """Append unreadable messages that the quarantine does not hold yet."""
         rows = messages.select(*[f.name for f in QUARANTINE.fields]).distinct()

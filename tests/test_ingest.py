@@ -170,3 +170,17 @@ def test_start_day_origin(spark):
     origin = start_day_origin(df)
     assert origin == 1704067200
     assert df.select(bucket_start("ts", 7000, origin)).first()[0] == 1704067200
+
+
+def test_import_seed_then_append(spark, data_root):
+    import os
+    from rollwatch.sources.tables import read_table
+    data_dir = os.path.join(data_root, "sf0.001")
+    seed = read_table(spark, data_dir, "measurement_data")
+    run = new_run_dir(spark, "import-test")
+    fact_store = store.FactStore(spark, f"{run}/store", seed=seed)
+    before = {tuple(r) for r in fact_store.read().collect()}
+    imported = fact_store.import_seed()
+    assert imported.count() == len(before)
+    assert {tuple(r) for r in fact_store.read().collect()} == before
+    assert fact_store.append(facts_ops.stored_facts(seed)).count() == 0
