@@ -2,8 +2,8 @@
 
 The settings are the ones the jobs are tuned for: adaptive execution (runtime coalescing of
 shuffle partitions, skew-join splitting, broadcast conversion from measured sizes), UTC as
-the session time zone (all times are epoch seconds in UTC) and Arrow for the one Python
-stage, the DNS message reader.
+the session time zone (all times are epoch seconds in UTC), Arrow for the one Python stage
+(the DNS message reader), and RocksDB for stream state.
 """
 
 from __future__ import annotations
@@ -20,6 +20,11 @@ JOB_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stream state (open windows: VPs x keys) lives in RocksDB, off the JVM heap, with
+    # changelog checkpoints so each micro-batch uploads only what changed.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
