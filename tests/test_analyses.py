@@ -40,6 +40,7 @@ def test_all_sixteen_patterns(spark):
 
 
 def test_trust_example_states_shares_and_exclusions(spark):
+    # Seven made-up VPs, one per answer pattern, in one bucket on IPv4.
     b = 7200
     rows = [(b, "4", "a", "valid", "NOERROR"), (b, "4", "a", "bogus", "SERVFAIL"),
             (b, "4", "b", "valid", "NOERROR"), (b, "4", "b", "valid", "REFUSED"), (b, "4", "b", "bogus", "SERVFAIL"),
@@ -100,7 +101,8 @@ def test_refresh_ranges_examples(spark):
 
 
 def test_merge_exclusions_keeps_entries_and_adds_once(spark):
-    # Hand-edited exclusion entries: a NULL, a padded entry and a repeated one.
+    # Exclusion entries made up for the test, as a person might edit them: a NULL, a padded
+    # entry and a repeated one.
     excluded = spark.createDataFrame([(None,), (" 1_192.0.2.1",), ("2_192.0.2.2",), ("2_192.0.2.2",)], "vp string")
     new = spark.createDataFrame([("1_192.0.2.1",), ("2_192.0.2.2",), ("3_192.0.2.3",), ("3_192.0.2.3",)], "vp string")
     once = merge_exclusions(excluded, new)
