@@ -111,7 +111,8 @@ class FactStore:
         goals = sorted({r[0] for r in touched})
         types = sorted({r[1] for r in touched})
         days = sorted({r[2] for r in touched})
-        existing = self.read(goals, types, days)
+        # The comparison is a set difference, so repeats in the store need not be removed first.
+        existing = self.read(goals, types, days, dedupe=False)
         new = facts_ops.new_facts(cands.drop("day"), existing)
         batch = uuid.uuid4().hex
         # Rebalance (not a plain hash repartition): adaptive execution splits a partition
@@ -136,7 +137,7 @@ class FactStore:
     def append_all(self, facts: DataFrame) -> DataFrame:
         """Append distinct facts the store lacks without listing touched partitions first
         (for a large first load, where every partition is touched anyway)."""
-        new = facts_ops.new_facts(facts, self.read())
+        new = facts_ops.new_facts(facts, self.read(dedupe=False))
         batch = uuid.uuid4().hex
         (new.withColumn("batch", F.lit(batch)).withColumn("day", utc_day())
          .hint("rebalance", *PARTITIONS)
