@@ -90,9 +90,28 @@ def has_enough_buckets(matrix: DataFrame) -> bool:
     return matrix.select("bucket").distinct().limit(2).count() >= 2
 
 
-def ground_truth_vps(states: DataFrame) -> DataFrame:
-    """VPs that are bogus or inconsistent in any bucket on either IP version."""
-    return states.where(F.col("state").isin("bogus", "inconsistent")).select("vp").distinct()
+def ground_truth_vps(states: DataFrame, complete: DataFrame | None = None) -> DataFrame:
+    """VPs that are bogus or inconsistent in any bucket on either IP version.
+
+    By default one bad bucket is enough, even a partial bucket at the edge of the range that
+    holds answers for only one test domain. Passing ``complete`` (the buckets of
+    :func:`complete_buckets`) considers only buckets in which both domains were answered.
+    """
+    failing = states.where(F.col("state").isin("bogus", "inconsistent"))
+    if complete is not None:
+        failing = failing.join(complete, ["bucket", "target"], "left_semi")
+    return failing.select("vp").distinct()
+
+
+def complete_buckets(obs: DataFrame, ttl_dnskey: int = TTL_DNSKEY) -> DataFrame:
+    """(bucket, target) in which both the validating and the failing test domain have at
+    least one response."""
+    return (obs.select(bucket_start("ts", 2 * ttl_dnskey).alias("bucket"), "target", "query_type")
+            .where(F.col("query_type").isin("valid", "bogus"))
+            .groupBy("bucket", "target")
+            .agg(F.count_distinct("query_type").alias("domains"))
+            .where(F.col("domains") == 2)
+            .select("bucket", "target"))
 
 
 def resolver_trust_summary(states: DataFrame) -> DataFrame:

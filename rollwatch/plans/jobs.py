@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwatch import schemas
+from rollwatch.functions.columns import key_class
 from rollwatch.operators import facts as facts_ops
 from rollwatch.operators import keys, quality, responses, trust, visibility
 from rollwatch.plans import reports, store
@@ -323,7 +323,7 @@ def ds_dnskey_mismatch(spark, data_dir):
 def key_inventory(spark, data_dir):
     t = _tables(spark, data_dir)
     obs = _obs(t, PUB, KEY_RECORDS).unionByName(_obs(t, PROP, KEY_RECORDS))
-    rows = obs.select(F.col("monitoring_goal").alias("goal"), visibility.key_class("flags").alias("key_class"),
+    rows = obs.select(F.col("monitoring_goal").alias("goal"), key_class("flags").alias("key_class"),
                       "key_tag", "algorithm", "ts", "vp")
     return keys.key_inventory(rows)
 

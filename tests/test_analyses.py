@@ -119,3 +119,15 @@ def test_bogus_incidents_runs(spark):
         "bucket bigint, target string, state string, probes bigint, share double")
     got = sorted(tuple(r) for r in trust.bogus_incidents(shares).collect())
     assert got == [("4", 7200, 14400, 2, 40.0), ("4", 28800, 28800, 1, 26.0), ("4", 43200, 43200, 1, 50.0)]
+
+
+def test_ground_truth_on_complete_buckets_only(spark):
+    # Made-up VP x: bogus in a full bucket; VP y: only the validating domain answered in an
+    # edge bucket, which counts as inconsistent unless edge buckets are left out.
+    rows = [(7200, "4", "x", "valid", "SERVFAIL"), (7200, "4", "x", "bogus", "SERVFAIL"),
+            (14400, "4", "y", "valid", "NOERROR")]
+    obs = _fact_rows(spark, rows)
+    states = trust.vp_trust_states(trust.return_code_matrix(obs))
+    assert sorted(r.vp for r in trust.ground_truth_vps(states).collect()) == ["x", "y"]
+    complete = trust.complete_buckets(obs)
+    assert [r.vp for r in trust.ground_truth_vps(states, complete).collect()] == ["x"]
