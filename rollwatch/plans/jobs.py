@@ -259,7 +259,11 @@ def densified_key_series(spark, data_dir):
 
 
 def key_series_wide(spark, data_dir):
-    return visibility.key_series_wide(visibility.densified_key_series(_all_key_rows(_tables(spark, data_dir))))
+    # The pivot first finds the series names, then pivots: the dense series are written once
+    # so that both passes read the same small table instead of recomputing it.
+    dense = visibility.densified_key_series(_all_key_rows(_tables(spark, data_dir)))
+    dense = store.materialize(dense, f"{new_run_dir(spark, 'key-series')}/dense")
+    return visibility.key_series_wide(dense)
 
 
 def server_key_visibility(spark, data_dir):
