@@ -252,3 +252,34 @@ SELECT monitoring_goal, query_type, CAST(make_timestamp(ts * 1000000) AS DATE) A
   count(DISTINCT vp) AS vps, count(DISTINCT msm_id) AS measurements
 FROM facts GROUP BY ALL
 """
+
+
+def address_class(address) -> F.Column:
+    """Class of a resolver or server address written as text: 'loopback', 'link_local',
+    'private' (RFC 1918 IPv4, unique-local IPv6), 'public', or 'invalid' when the text is
+    not an IPv4 dotted quad or an IPv6 address. IPv6 letter case does not matter."""
+    a = F.lower(F.trim(address))
+    octet = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+    is_v4 = a.rlike(rf"^{octet}\.{octet}\.{octet}\.{octet}$")
+    is_v6 = a.contains(":") & a.rlike(r"^[0-9a-f:.]+$") & ~a.rlike(r":::") & (F.size(F.split(a, "::")) <= 2)
+    return (F.when(is_v4 & a.rlike(r"^127\."), F.lit("loopback"))
+            .when(is_v4 & a.rlike(r"^169\.254\."), F.lit("link_local"))
+            .when(is_v4 & a.rlike(r"^(10\.|192\.168\.|172\.(1[6-9]|2[0-9]|3[01])\.)"), F.lit("private"))
+            .when(is_v4, F.lit("public"))
+            .when(is_v6 & a.rlike(r"^(0*:)*:?0*1$") & ~a.rlike(r"[2-9a-f]"), F.lit("loopback"))
+            .when(is_v6 & a.rlike(r"^fe[89ab][0-9a-f]?:"), F.lit("link_local"))
+            .when(is_v6 & a.rlike(r"^f[cd][0-9a-f]{0,2}:"), F.lit("private"))
+            .when(is_v6, F.lit("public"))
+            .otherwise(F.lit("invalid")))
+
+
+def resolver_address_classes(facts: DataFrame) -> DataFrame:
+    """Per goal, IP version and address class of the resolver or server part of the VP:
+    VPs and facts. Resolvers behind private, loopback or link-local addresses are probe-side
+    forwarders, whose answers say little about public resolvers."""
+    resolver = F.expr("substring(vp, instr(vp, '_') + 1)")
+    per_vp = (facts.select("monitoring_goal", "target", "vp")
+              .groupBy("monitoring_goal", "target", "vp").agg(F.count(F.lit(1)).alias("n")))
+    return (per_vp.withColumn("address_class", address_class(resolver))
+            .groupBy(F.col("monitoring_goal").alias("goal"), "target", "address_class")
+            .agg(F.count(F.lit(1)).alias("vps"), F.sum("n").cast("long").alias("facts")))

@@ -393,5 +393,11 @@ def exclusion_impact(spark, data_dir):
     return quality.exclusion_impact(_facts(t), t.measurements, t.excluded_vps)
 
 
+def resolver_address_classes(spark, data_dir):
+    t = _tables(spark, data_dir)
+    obs = facts_ops.union_observations(*[_obs(t, goal) for goal in (PROP, TRUST)])
+    return quality.resolver_address_classes(obs)
+
+
 def daily_fact_volume(spark, data_dir):
     return quality.daily_fact_volume(_facts(_tables(spark, data_dir)))
