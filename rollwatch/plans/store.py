@@ -68,13 +68,15 @@ class FactStore:
             return None
         return self.spark.read.schema(STORED).parquet(self.facts_path)
 
-    def read(self, goals=None, query_types=None, days=None, dedupe: bool = True) -> DataFrame:
-        """Every stored fact once, optionally only those of some goals, types and days
-        (a partition filter on the appended part, a pushed-down filter on the seed).
-        ``dedupe=False`` keeps repeated seed rows (see ``stored_facts``)."""
+    def read(self, goals=None, query_types=None, days=None, dedupe: bool = True, since: int | None = None) -> DataFrame:
+        """Every stored fact once, optionally only those of some goals, types and days, or
+        with ``ts >= since`` (partition filters on the appended part, pushed-down filters on
+        the seed). ``dedupe=False`` keeps repeated seed rows (see ``stored_facts``)."""
         parts = []
         if self.seed is not None:
             seed = facts_ops.stored_facts(self.seed, dedupe)
+            if since is not None:
+                seed = seed.where(F.col("ts") >= since)
             if goals is not None:
                 seed = seed.where(F.col("monitoring_goal").isin(goals))
             if query_types is not None:
@@ -91,6 +93,9 @@ class FactStore:
                 rows = rows.where(F.col("query_type").isin(query_types))
             if days:
                 rows = rows.where(F.col("day").isin(days))
+            if since is not None:
+                rows = rows.where((F.col("day") >= F.to_date(F.timestamp_seconds(F.lit(since))))
+                                  & (F.col("ts") >= since))
             parts.append(rows.select(*schemas.FACT_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], schemas.FACTS)
@@ -206,8 +211,18 @@ def ingest(raw: DataFrame, registry: DataFrame, store: FactStore, run_dir: str,
 
 
 def refresh_ranges_for(store: FactStore, registry: DataFrame, stop: int, lookback: int = 300) -> DataFrame:
-    """Load ranges per registered measurement from the store's high-water marks."""
-    marks = facts_ops.high_water_marks(registry, store.read(dedupe=False))
+    """Load ranges per registered measurement from the store's high-water marks.
+
+    Only facts at or after a measurement's registration count, so the store is read from
+    the earliest registration time on (one number from the small registry), for the goals
+    being refreshed: older days and other goals are pruned from the scan.
+    """
+    first = registry.agg(F.min("ts"), F.collect_set("monitoring_goal")).first()
+    if first[0] is None:
+        return facts_ops.refresh_ranges(facts_ops.high_water_marks(registry, store.read(dedupe=False)),
+                                        stop, lookback)
+    facts = store.read(goals=sorted(first[1]), dedupe=False, since=int(first[0]))
+    marks = facts_ops.high_water_marks(registry, facts)
     return facts_ops.refresh_ranges(marks, stop, lookback)
 
 
