@@ -65,40 +65,41 @@ def drop_excluded(facts: DataFrame, excluded: DataFrame) -> DataFrame:
     return facts.join(excluded.where(F.col("vp").isNotNull()).select("vp"), "vp", "left_anti")
 
 
+def goal_condition(goal: str, records: list[str] | None) -> F.Column:
+    """Rows of one goal and, except for the trust chain, of the given record types."""
+    cond = F.col("monitoring_goal") == goal
+    if goal != "trustchain" and records is not None:
+        cond = cond & F.col("query_type").isin(records)
+    return cond
+
+
 def observations(facts: DataFrame, registry: DataFrame, excluded: DataFrame | None, goal: str,
                  records: Iterable[str] | str | None = None, start: int | None = None,
                  stop: int | None = None) -> DataFrame:
     """Facts of the selected measurements in ``start <= ts <= stop``, without excluded VPs.
 
     ``records`` is one record type, several, or None for all (the trust chain ignores it).
-    A fact belongs to a measurement when msm_id, goal, query type and target all match.
+    A fact belongs to a measurement when msm_id, goal, query type and target all match. The
+    goal, record and time filters reach the fact scan; the selected registry rows are
+    broadcast for the match.
     """
     if isinstance(records, str):
         records = [records]
     records = list(records) if records is not None else None
     for record in records or [None]:
         check_goal(goal, record)
-    cond = F.col("monitoring_goal") == goal
-    if goal != "trustchain" and records is not None:
-        cond = cond & F.col("query_type").isin(records)
+    cond = goal_condition(goal, records)
     if start is not None:
         cond = cond & (F.col("ts") >= start)
     if stop is not None:
         cond = cond & (F.col("ts") <= stop)
-    chosen = registry.where(registry_condition(goal, records))
-    selected = facts.where(cond).join(bounded_broadcast(chosen.select(*REGISTRY_KEY)), REGISTRY_KEY, "left_semi")
+    chosen = registry.where(goal_condition(goal, records)).select(*REGISTRY_KEY)
+    selected = facts.where(cond).join(bounded_broadcast(chosen), REGISTRY_KEY, "left_semi")
     if excluded is not None:
         selected = drop_excluded(selected, excluded)
     return selected.select(*schemas.FACT_COLUMNS)
 
 
-def registry_condition(goal: str, records: list[str] | None):
-    cond = F.col("monitoring_goal") == goal
-    if goal != "trustchain" and records is not None:
-        cond = cond & F.col("query_type").isin(records)
-    return cond
-
-
 def union_observations(*parts: DataFrame) -> DataFrame:
     """UNION ALL of fact tables, matching columns by name."""
     out = parts[0]
