@@ -283,3 +283,17 @@ def resolver_address_classes(facts: DataFrame) -> DataFrame:
     return (per_vp.withColumn("address_class", address_class(resolver))
             .groupBy(F.col("monitoring_goal").alias("goal"), "target", "address_class")
             .agg(F.count(F.lit(1)).alias("vps"), F.sum("n").cast("long").alias("facts")))
+
+
+def resolver_family_mismatch(facts: DataFrame) -> DataFrame:
+    """Resolver VPs whose address family differs from their measurement's IP version (an
+    IPv6 measurement answered through an IPv4 forwarder, or the reverse): one row per goal,
+    target and VP with its facts and active period. Such answers say nothing about
+    resolution over the measured family."""
+    resolver = F.expr("substring(vp, instr(vp, '_') + 1)")
+    family = F.when(resolver.contains(":"), F.lit("6")).otherwise(F.lit("4"))
+    return (facts.where(F.col("target").isin("4", "6") & (family != F.col("target")))
+            .groupBy(F.col("monitoring_goal").alias("goal"), "target", "vp")
+            .agg(F.count(F.lit(1)).alias("facts"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            .withColumn("resolver", F.expr("substring(vp, instr(vp, '_') + 1)"))
+            .select("goal", "target", "vp", "resolver", "facts", "first_ts", "last_ts"))

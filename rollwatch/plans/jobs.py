@@ -468,6 +468,13 @@ def resolver_address_classes(spark, data_dir):
     return quality.resolver_address_classes(obs)
 
 
+def resolver_family_mismatch(spark, data_dir):
+    """Resolver VPs whose address family differs from their measurement's IP version."""
+    t = _tables(spark, data_dir)
+    obs = facts_ops.union_observations(*[_obs(t, goal) for goal in (PROP, TRUST)])
+    return quality.resolver_family_mismatch(obs)
+
+
 def daily_fact_volume(spark, data_dir):
     """Facts, VPs and measurements per goal, record type and UTC day."""
     return quality.daily_fact_volume(_facts(_tables(spark, data_dir)))

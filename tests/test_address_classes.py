@@ -53,3 +53,26 @@ def test_resolver_address_classes_on_tables(spark, data_root):
     got = {(r.goal, r.target, r.address_class): (r.vps, r.facts)
            for r in jobs.resolver_address_classes(spark, data_dir).collect()}
     assert got == {k: (len(v), counts[k]) for k, v in vps.items()}
+
+
+def test_resolver_family_mismatch_on_tables(spark, data_root):
+    import os
+    from rollwatch.operators import facts as facts_ops
+    from rollwatch.plans import jobs
+    from rollwatch.sources import load_tables
+    data_dir = os.path.join(data_root, "odd")
+    t = load_tables(spark, data_dir)
+    facts = facts_ops.stored_facts(t.measurement_data)
+    expected = {}
+    for goal in ("propdelay", "trustchain"):
+        for r in facts_ops.observations(facts, t.measurements, t.excluded_vps, goal).collect():
+            resolver = r.vp.split("_", 1)[1] if "_" in r.vp else r.vp
+            if ("6" if ":" in resolver else "4") == r.target:
+                continue
+            key = (r.monitoring_goal, r.target, r.vp, resolver)
+            n, lo, hi = expected.get(key, (0, r.ts, r.ts))
+            expected[key] = (n + 1, min(lo, r.ts), max(hi, r.ts))
+    got = {(r.goal, r.target, r.vp, r.resolver): (r.facts, r.first_ts, r.last_ts)
+           for r in jobs.resolver_family_mismatch(spark, data_dir).collect()}
+    assert got == expected
+    assert len(got) > 0
