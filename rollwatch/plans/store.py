@@ -265,8 +265,4 @@ def export(facts: DataFrame, path: str) -> DataFrame:
     """
     out = facts_ops.export_form(facts).orderBy("msm_id", "ts")
     out.write.mode("errorifexists").parquet(path)
-    return df_read_ordered(facts.sparkSession, path, out.schema)
-
-
-def df_read_ordered(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).orderBy("msm_id", "ts")
+    return facts.sparkSession.read.schema(out.schema).parquet(path).orderBy("msm_id", "ts")

@@ -68,3 +68,21 @@ def test_json_documents(spark, data_root):
     doc = json.loads(docs[0].report)
     assert set(doc) <= {"4", "6"} and all(set(v) == {"secure", "insecure", "bogus"} for v in doc.values())
     assert all(set(leaf) == {"probes", "share"} for v in doc.values() for leaf in v.values())
+
+
+def test_export_is_ordered_and_files_follow_the_order(spark, data_root):
+    import glob
+    import json
+    import pyarrow.parquet as pq
+    result = jobs.export_observations(spark, os.path.join(data_root, "sf0.01"))
+    keys = [(r.msm_id, r.ts) for r in result.select("msm_id", "ts").collect()]
+    assert keys == sorted(keys)
+    for row in result.select("vals").collect():
+        payload = json.loads(row.vals)
+        assert isinstance(payload, dict) and payload
+        assert row.vals == "{" + ", ".join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in payload.items()) + "}"
+    folder = result.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    rows = []
+    for part in sorted(glob.glob(f"{folder}/part-*.parquet")):
+        rows += [(r["msm_id"], r["ts"]) for r in pq.read_table(part, columns=["msm_id", "ts"]).to_pylist()]
+    assert rows == sorted(rows) and len(rows) == len(keys)
