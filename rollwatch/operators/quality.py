@@ -297,3 +297,14 @@ def resolver_family_mismatch(facts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("facts"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
             .withColumn("resolver", F.expr("substring(vp, instr(vp, '_') + 1)"))
             .select("goal", "target", "vp", "resolver", "facts", "first_ts", "last_ts"))
+
+RESOLVER_FAMILY_MISMATCH_SQL = f"""
+WITH {OBSERVATIONS_CTE},
+resolvers AS (
+  SELECT monitoring_goal AS goal, target, vp, substr(vp, instr(vp, '_') + 1) AS resolver, ts
+  FROM obs WHERE monitoring_goal IN ('propdelay', 'trustchain') AND target IN ('4', '6'))
+SELECT goal, target, vp, resolver, count(*) AS facts, min(ts) AS first_ts, max(ts) AS last_ts
+FROM resolvers
+WHERE (CASE WHEN contains(resolver, ':') THEN '6' ELSE '4' END) <> target
+GROUP BY goal, target, vp, resolver
+"""

@@ -59,4 +59,5 @@ def reference_sql() -> dict[str, str]:
         "exclusion_audit": quality.EXCLUSION_AUDIT_SQL,
         "exclusion_impact": quality.EXCLUSION_IMPACT_SQL,
         "daily_fact_volume": quality.DAILY_FACT_VOLUME_SQL,
+        "resolver_family_mismatch": quality.RESOLVER_FAMILY_MISMATCH_SQL,
     }
