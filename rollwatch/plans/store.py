@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,11 +36,15 @@ QUARANTINE = T.StructType([
 ])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path`` read with ``schema``, or None if nothing was written there
+    yet (on any file system Spark can reach)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return None
+        raise
 
 
 def utc_day(ts="ts"):
@@ -64,9 +69,7 @@ class FactStore:
         return rows.select(*schemas.FACT_COLUMNS)
 
     def _appended_rows(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.facts_path):
-            return None
-        return self.spark.read.schema(STORED).parquet(self.facts_path)
+        return read_if_written(self.spark, self.facts_path, STORED)
 
     def read(self, goals=None, query_types=None, days=None, dedupe: bool = True, since: int | None = None) -> DataFrame:
         """Every stored fact once, optionally only those of some goals, types and days, or
@@ -153,14 +156,14 @@ class FactStore:
     def quarantine(self, messages: DataFrame) -> None:
         """Append unreadable messages that the quarantine does not hold yet."""
         rows = messages.select(*[f.name for f in QUARANTINE.fields]).distinct()
-        if path_exists(self.spark, self.quarantine_path):
-            rows = rows.subtract(self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path))
+        existing = read_if_written(self.spark, self.quarantine_path, QUARANTINE)
+        if existing is not None:
+            rows = rows.subtract(existing)
         rows.write.mode("append").parquet(self.quarantine_path)
 
     def quarantined(self) -> DataFrame:
-        if not path_exists(self.spark, self.quarantine_path):
-            return self.spark.createDataFrame([], QUARANTINE)
-        return self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)
+        existing = read_if_written(self.spark, self.quarantine_path, QUARANTINE)
+        return existing if existing is not None else self.spark.createDataFrame([], QUARANTINE)
 
 
 def _day_start(day) -> int:
