@@ -98,17 +98,31 @@ def trustchain_report(tables: Tables, run_dir: str, start: str | None = None, st
 
 
 def groundtruth_run(tables: Tables, run_dir: str, start: str | None = None, stop: str | None = None,
-                    zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Add VPs that fail validation to the exclusion set and write the merged set."""
+                    zone: str = DEFAULT_ZONE, complete_buckets_only: bool = False) -> DataFrame:
+    """Add VPs that fail validation to the exclusion set and write the merged set.
+
+    With ``complete_buckets_only``, only buckets in which both test domains were answered
+    can exclude a VP, so a partial bucket at the edge of the range does not.
+    """
     matrix, states = trustchain_states(tables, run_dir, start, stop, zone)
     if trust.has_enough_buckets(matrix):
-        merged = facts_ops.merge_exclusions(tables.excluded_vps, trust.ground_truth_vps(states))
+        complete = None
+        if complete_buckets_only:
+            complete = trust.complete_buckets(trust_observations(tables, run_dir, start, stop))
+        merged = facts_ops.merge_exclusions(tables.excluded_vps, trust.ground_truth_vps(states, complete))
     else:
         log.warning("not enough trust-chain measurements: fewer than two buckets; nothing added")
         merged = tables.excluded_vps.select("vp")
     return write_snapshot(merged, f"{run_dir}/excluded_vps")
 
 
+def trust_observations(tables: Tables, run_dir: str, start: str | None = None, stop: str | None = None) -> DataFrame:
+    """Trust-chain observations of the store already refreshed under ``run_dir``."""
+    store = FactStore(tables.spark, f"{run_dir}/store", seed=tables.measurement_data)
+    return facts_ops.observations(store.read(goals=["trustchain"]), tables.measurements, tables.excluded_vps,
+                                  "trustchain", None, parse_date(start), parse_date(stop))
+
+
 def _entries(key, value):
     return F.collect_list(F.struct(key.alias("key"), value.alias("value")))
 

@@ -86,3 +86,14 @@ def test_export_is_ordered_and_files_follow_the_order(spark, data_root):
     for part in sorted(glob.glob(f"{folder}/part-*.parquet")):
         rows += [(r["msm_id"], r["ts"]) for r in pq.read_table(part, columns=["msm_id", "ts"]).to_pylist()]
     assert rows == sorted(rows) and len(rows) == len(keys)
+
+
+def test_groundtruth_on_complete_buckets_adds_no_more(spark, data_root):
+    from rollwatch.session import new_run_dir
+    from rollwatch.sources import load_tables
+    t = load_tables(spark, os.path.join(data_root, "sf0.01"))
+    every = {r.vp for r in reports.groundtruth_run(t, new_run_dir(spark, "gt-all")).collect()}
+    complete = {r.vp for r in reports.groundtruth_run(t, new_run_dir(spark, "gt-complete"),
+                                                       complete_buckets_only=True).collect()}
+    listed = {r.vp for r in t.excluded_vps.collect()}
+    assert listed <= complete <= every
