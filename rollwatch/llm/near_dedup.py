@@ -7,7 +7,10 @@ of copies cost as many comparisons as they have members:
 
 1. Each member is compared with the region's most central one: the document whose longest
    prefixes are shared by the most others, as an original's are by its edited copies.
-2. Only where a region's members still lie in different groups are they compared across groups.
+2. Only where a region's members still lie in different groups are they compared across groups,
+   and only if their distances to the central member allow it: one minus the overlap is a metric,
+   so two documents are at least as far apart as these distances differ. Pairs whose sketches
+   put them more than four standard deviations below the wanted overlap are left out too.
 
 A candidate becomes a link only after the whole shingle sets were compared. Documents with equal
 sets are one class from the start.
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.llm.arrays import batch, byte_runs
@@ -34,44 +37,63 @@ SALTS = 256
 
 
 def signatures(docs: DataFrame, k: int) -> DataFrame:
-    """``doc_id, n, same, also, keys``: set size, two hashes of the whole set, forest keys."""
+    """``doc_id, n, same, also, keys, sketch``: set size, two hashes of the whole set, MinHash data."""
     forest = Forest(TREES, SHALLOW, DEEP)
     width = DEEP - SHALLOW + 1
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("same", pa.int64()), ("also", pa.int64()),
-                        ("keys", pa.list_(pa.list_(pa.int64())))])
+                        ("keys", pa.list_(pa.list_(pa.int64()))), ("sketch", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for first, end, data, offsets in byte_runs(rows.column("text")):
                 sets = shingle_sets(data, offsets, k)
-                keys = [forest.keys(s).reshape(-1) for s in sets if len(s)]
+                values = [forest.values(s) if len(s) else None for s in sets]
+                keys = [forest.keys(v).reshape(-1) for v in values if v is not None]
                 flat = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
                 trees = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, width, dtype=np.int32), flat)
                 per = np.cumsum([0] + [TREES * (len(s) > 0) for s in sets]).astype(np.int32)
                 both = np.array([(s.sum(), mixed(s).sum()) for s in sets], np.uint64).view(np.int64)
                 yield batch(schema, rows.column("doc_id")[first:end], [len(s) for s in sets], both[:, 0], both[:, 1],
-                            pa.ListArray.from_arrays(per, trees))
+                            pa.ListArray.from_arrays(per, trees),
+                            [None if v is None else forest.sketch(v) for v in values])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")) \
-        .mapInArrow(run, "doc_id long, n long, same long, also long, keys array<array<long>>")
+        .mapInArrow(run, "doc_id long, n long, same long, also long, keys array<array<long>>, sketch array<long>")
 
 
-def central_pairs(members: DataFrame) -> DataFrame:
-    """``a, b``: every member ``b`` of a shared region with the region's most central member."""
+def with_hubs(members: DataFrame) -> DataFrame:
+    """``id, keys, hub``: every member of a shared region with the region's most central member."""
     deep = members.select("id", F.element_at("keys", -1).alias("deep"))
     crowd = deep.groupBy("deep").agg(F.count("*").alias("size"))
     weight = deep.join(crowd, "deep").groupBy("id").agg(F.sum("size").alias("weight"))
-    placed = members.select("id", F.col("keys")[0].alias("region")).join(weight, "id")
-    hubs = placed.groupBy("region").agg(F.max(F.struct("weight", -F.col("id"))).alias("hub"))
-    return (placed.join(hubs, "region").select((-F.col("hub.col2")).alias("a"), F.col("id").alias("b"))
-            .where("a != b").distinct())
-
-
-def remaining_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``a, b``: members of one region that lie in different groups, each region as deep as its
-    crowd asks for."""
-    rows = (members.join(labels, F.col("id") == F.col("node"), "left")
-            .select("id", "keys", F.coalesce("label", "id").alias("label")))
+    placed = members.join(weight, "id").withColumn("region", F.col("keys")[0])
+    hubs = placed.groupBy("region").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub"))
+    return placed.join(hubs, "region").select("id", "keys", "hub")
+
+
+def may_overlap(a: str, b: str, percent: int) -> Column:
+    """Whether two sketches are within four standard deviations of the wanted overlap."""
+    equal = F.lit(0)
+    for i in range(Forest.SKETCH // 16):
+        unlike = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1))
+        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        equal += 16 - F.bit_count(unlike)
+    share = (1 + 15 * percent / 100) / 16  # unequal values agree in four bits one time in 16
+    return equal >= Forest.SKETCH * share - 4 * (Forest.SKETCH * share * (1 - share)) ** 0.5
+
+
+def remaining_pairs(placed: DataFrame, compared: DataFrame, labels: DataFrame, sketches: DataFrame,
+                    percent: int) -> DataFrame:
+    """``a, b``: members of one region that lie in different groups and may still be linked, each
+    region as deep as its crowd asks for."""
+    distance = compared.select(F.col("a").alias("hub"), F.col("b").alias("id"), (1 - F.col("overlap")).alias("distance"))
+    rows = (placed.join(labels, F.col("id") == F.col("node"), "left").join(distance, ["hub", "id"], "left")
+            .select("id", "keys", F.coalesce("label", "id").alias("label"),
+                    F.coalesce("distance", F.lit(0.0)).alias("distance")).join(sketches, "id"))
+    within = F.abs(F.col("da") - F.col("db")) <= 1 - percent / 100 + 1e-9
+    sized = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+    alike = sized & may_overlap("sa", "sb", percent)
     found = None
     for depth in range(DEEP - SHALLOW + 1):
         rows = rows.withColumn("region", F.col("keys")[depth])
@@ -80,16 +102,19 @@ def remaining_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
         rows = stored(rows.join(size, "region"), "open-regions")
         last = depth == DEEP - SHALLOW
         small = rows if last else rows.where(F.col("size") <= CROWDED)
-        left = small.select("region", F.col("id").alias("a"), F.col("label").alias("la"))
-        right = small.select("region", F.col("id").alias("b"), F.col("label").alias("lb"))
-        pairs = left.join(right, "region").where("la < lb").select("a", "b")
+        left = small.select("region", F.col("id").alias("a"), F.col("label").alias("la"), F.col("distance").alias("da"),
+                            F.col("sketch").alias("sa"), F.col("n").alias("na"))
+        right = small.select("region", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("distance").alias("db"),
+                             F.col("sketch").alias("sb"), F.col("n").alias("nb"))
+        pairs = left.join(right, "region").where((F.col("la") < F.col("lb")) & within & alike).select("a", "b")
         found = pairs if found is None else found.unionByName(pairs)
-        rows = rows.where(F.col("size") > CROWDED).select("id", "keys", "label")
+        rows = rows.where(F.col("size") > CROWDED).select("id", "keys", "label", "distance", "n", "sketch")
     return found.distinct()
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose shingle sets overlap by at least ``percent`` of their union.
+def compared_sets(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """``a, b, overlap, linked``: the shared part of the union of two whole shingle sets, and
+    whether it reaches ``percent``.
 
     Each partner ``b`` travels to a copy of ``a``; a member with many partners is copied to up
     to ``SALTS`` places, so that no task has to compare them all.
@@ -98,27 +123,25 @@ def confirmed(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataF
     partners = salted.join(texts, F.col("b") == F.col("id")).select("a", "salt", "b", "text")
     heads = (salted.select("a", "salt").distinct().join(texts, F.col("a") == F.col("id"))
              .select("a", "salt", F.lit(None).cast("long").alias("b"), "text"))
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("overlap", pa.float64()), ("linked", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(0, np.uint64)
         for rows in batches:
             firsts, partners = rows.column("a").to_pylist(), rows.column("b").to_pylist()
-            linked = []
+            made = []
             for first, _, data, offsets in byte_runs(rows.column("text")):
                 for i, shingles in enumerate(shingle_sets(data, offsets, k), first):
                     if partners[i] is None:  # sorts before the partners
                         head = shingles
                         continue
-                    if 100 * min(len(head), len(shingles)) < percent * max(len(head), len(shingles)):
-                        continue
                     both = len(np.intersect1d(head, shingles, assume_unique=True))
-                    if 100 * both >= percent * (len(head) + len(shingles) - both):
-                        linked.append(i)
-            yield batch(schema, [firsts[i] for i in linked], [partners[i] for i in linked])
+                    union = len(head) + len(shingles) - both
+                    made.append((firsts[i], partners[i], both / union, 100 * both >= percent * union))
+            yield batch(schema, *(zip(*made) if made else ([],) * 4))
 
     return (heads.unionByName(partners).repartition("a", "salt").sortWithinPartitions("a", "salt", "b")
-            .select("a", "b", "text").mapInArrow(run, "a long, b long"))
+            .select("a", "b", "text").mapInArrow(run, "a long, b long, overlap double, linked boolean"))
 
 
 def near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -133,16 +156,19 @@ def near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) ->
     signed = stored(signatures(docs, k), "signatures")
     content = ["n", "same", "also"]
     classes = stored(signed.where("n > 0").groupBy(*content)
-                     .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")), "classes")
+                     .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")), "classes")
     spread = classes.where("id is not null").select("id", F.explode("keys").alias("keys"))
     shared = spread.groupBy(F.col("keys")[0].alias("region")).agg(F.count("*").alias("size")).where("size > 1")
     members = stored(spread.join(shared, F.col("keys")[0] == F.col("region"), "left_semi"), "region-members")
     wanted = members.select("id").distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("text is not null")
                    .join(wanted, "id", "left_semi"), "region-texts")
-    links = stored(confirmed(central_pairs(members), texts, k, percent), "links")
-    labels = component_labels(links)
-    more = stored(confirmed(remaining_pairs(members, labels), texts, k, percent), "links")
+    placed = stored(with_hubs(members), "region-hubs")
+    pairs = placed.select(F.col("hub").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
+    compared = stored(compared_sets(pairs, texts, k, percent), "compared")
+    labels = component_labels(compared.where("linked"))
+    rest = remaining_pairs(placed, compared, labels, classes.select("id", "n", "sketch"), percent)
+    more = stored(compared_sets(rest, texts, k, percent).where("linked").select("a", "b"), "links")
     if not more.isEmpty():
         labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
     grouped = (classes.join(labels, F.col("id") == F.col("node"), "left")

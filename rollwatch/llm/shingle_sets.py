@@ -69,23 +69,39 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> list[np.ndarr
 
 
 class Forest:
-    """Keys of several sorted MinHash orders: the first ``shallow`` to ``deep`` values of each."""
+    """MinHash values of a set: keys of several sorted orders, and a short sketch.
+
+    The keys are those of the first ``shallow`` to ``deep`` values of each order. The sketch has
+    four bits of each of ``SKETCH`` values; the share of equal fours estimates the overlap.
+    """
+
+    SKETCH = 256
 
     def __init__(self, trees: int, shallow: int, deep: int):
         self.trees, self.shallow, self.deep = trees, shallow, deep
-        draws = mixed(np.arange(2 * trees * deep, dtype=np.uint64) + np.uint64(12345)).astype(np.uint32)
+        count = max(trees * deep, self.SKETCH)
+        draws = mixed(np.arange(2 * count, dtype=np.uint64) + np.uint64(12345)).astype(np.uint32)
         self.flip, self.factor = draws[::2, None], draws[1::2, None] | np.uint32(1)
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """For every tree a row of prefix keys, shortest prefix first."""
+    def values(self, shingles: np.ndarray) -> np.ndarray:
         least = np.full(len(self.flip), 2 ** 32 - 1, np.uint32)
         small = (shingles >> np.uint64(32)).astype(np.uint32)
-        for i in range(0, len(small), 4096):
-            least = np.minimum(least, ((small[i:i + 4096] ^ self.flip) * self.factor).min(axis=1))
-        values = least.reshape(self.trees, self.deep).astype(np.uint64)
+        for i in range(0, len(small), 1024):
+            least = np.minimum(least, ((small[i:i + 1024] ^ self.flip) * self.factor).min(axis=1))
+        return least.astype(np.uint64)
+
+    def keys(self, values: np.ndarray) -> np.ndarray:
+        """For every tree a row of prefix keys, shortest prefix first."""
+        values = values[:self.trees * self.deep].reshape(self.trees, self.deep)
         key = mixed(np.arange(1, self.trees + 1, dtype=np.uint64))
         keys = []
         for depth in range(self.deep):
             key = mixed(key * BASE + values[:, depth])
             keys.append(key)
         return np.stack(keys[self.shallow - 1:], axis=1).view(np.int64)
+
+    def sketch(self, values: np.ndarray) -> np.ndarray:
+        """Four bits of each value, in 64-bit words of 16 values."""
+        bits = mixed(values[:self.SKETCH]) & np.uint64(15)
+        shifts = np.arange(0, 64, 4, dtype=np.uint64)
+        return np.bitwise_or.reduce(bits.reshape(-1, 16) << shifts, axis=1).view(np.int64)
