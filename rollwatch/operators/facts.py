@@ -155,11 +155,16 @@ def refresh_ranges(marks: DataFrame, stop, lookback: int = 300) -> DataFrame:
 def load_ranges(probe_results: DataFrame, ranges: DataFrame) -> DataFrame:
     """Raw results inside their measurement's load range (both ends inclusive).
 
-    The ranges hold one row per registered measurement and are broadcast; the range test
-    runs next to the scan, before any message is decoded.
+    The earliest and latest time of all ranges (two numbers) are pushed down to the scan, so a
+    refresh reads only files and row groups that can hold new results. The ranges hold one row
+    per registered measurement and are broadcast; the exact range test runs next to the scan,
+    before any message is decoded.
     """
     r = ranges.where(F.col("load_from").isNotNull()).select("msm_id", "load_from", "load_to")
-    return (probe_results.join(bounded_broadcast(r), "msm_id")
+    first, last = r.agg(F.min("load_from"), F.max("load_to")).first()
+    if first is None:
+        return probe_results.where("false")
+    return (probe_results.where(F.col("timestamp").between(first, last)).join(bounded_broadcast(r), "msm_id")
             .where(F.col("timestamp").between(F.col("load_from"), F.col("load_to")))
             .drop("load_from", "load_to"))
 

@@ -57,15 +57,14 @@ def trust_state_counts(states: DataFrame) -> DataFrame:
 
     Every bucket of the input gets all six rows, including buckets where every VP is
     inconsistent; inconsistent VPs are not counted. VPs are unique per (bucket, target) in
-    the state table, so a plain count is a distinct count.
+    the state table, so a plain count is a distinct count. All six are counted in one
+    aggregation per bucket, which reads the states once.
     """
-    counts = (states.where(F.col("state").isin(STATES))
-              .groupBy("bucket", "target", "state").agg(F.count(F.lit(1)).alias("probes")))
-    grid = (states.select("bucket").distinct()
-            .select("bucket", F.explode(F.array(*[F.lit(t) for t in TARGETS])).alias("target"))
-            .select("bucket", "target", F.explode(F.array(*[F.lit(s) for s in STATES])).alias("state")))
-    return (grid.join(counts, ["bucket", "target", "state"], "left")
-            .select("bucket", "target", "state", F.coalesce("probes", F.lit(0)).cast("long").alias("probes")))
+    cells = [(t, s) for t in TARGETS for s in STATES]
+    counts = [F.count_if((F.col("target") == t) & (F.col("state") == s)).alias(f"{t}_{s}") for t, s in cells]
+    rows = F.array(*[F.struct(F.lit(t).alias("target"), F.lit(s).alias("state"), F.col(f"{t}_{s}").alias("probes"))
+                     for t, s in cells])
+    return states.groupBy("bucket").agg(*counts).select("bucket", F.inline(rows))
 
 
 def trust_state_shares(counts: DataFrame) -> DataFrame:

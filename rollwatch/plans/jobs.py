@@ -215,14 +215,14 @@ def register_measurements(spark, data_dir, now=1773619200, new=None):
     rows = spark.createDataFrame(new or EXAMPLE_NEW_MEASUREMENTS,
                                  "msm_id bigint, monitoring_goal string, query_type string, target string")
     updated = facts_ops.register_measurements(t.measurements, rows, now)
-    return store.write_snapshot(updated, f"{new_run_dir(spark, 'registry')}/measurements")
+    return store.write_snapshot(updated, f"{new_run_dir(spark, 'registry')}/measurements", one_file=True)
 
 
 def stop_measurements(spark, data_dir, goal=PROP, record="dnskey"):
     """The registry with the running measurements of one goal and record stopped; writes the new snapshot."""
     t = _tables(spark, data_dir)
     updated = facts_ops.stop_measurements(t.measurements, goal, record)
-    return store.write_snapshot(updated, f"{new_run_dir(spark, 'registry')}/measurements")
+    return store.write_snapshot(updated, f"{new_run_dir(spark, 'registry')}/measurements", one_file=True)
 
 
 def export_observations(spark, data_dir):
@@ -234,16 +234,18 @@ def export_observations(spark, data_dir):
 
 # Reports
 
-def publication_report(spark, data_dir, start=None, stop=None):
-    """Key visibility per 300 s bucket, server, key class and tag, with shares, after refreshing the store."""
+def publication_report(spark, data_dir, start=None, stop=None, record=None):
+    """Key visibility per 300 s bucket, server, key class and tag, with shares, after refreshing the
+    store. ``record`` limits the report to "dnskey" or "ds"."""
     return reports.key_report(_tables(spark, data_dir), new_run_dir(spark, "publication"), PUB,
-                              KEY_RECORDS, start, stop)
+                              record or KEY_RECORDS, start, stop)
 
 
-def propagation_report(spark, data_dir, start=None, stop=None):
-    """Key visibility per TTL bucket, IP version, key class and tag, with shares, after refreshing the store."""
+def propagation_report(spark, data_dir, start=None, stop=None, record=None):
+    """Key visibility per TTL bucket, IP version, key class and tag, with shares, after refreshing the
+    store. ``record`` limits the report to "dnskey" or "ds"."""
     return reports.key_report(_tables(spark, data_dir), new_run_dir(spark, "propagation"), PROP,
-                              KEY_RECORDS, start, stop)
+                              record or KEY_RECORDS, start, stop)
 
 
 def trustchain_report(spark, data_dir, start=None, stop=None):

@@ -52,13 +52,14 @@ def key_reports(tables: Tables, run_dir: str, goals, records=("dnskey", "ds"), s
     responding VPs are all computed from that table. Columns: goal, record, bucket, target,
     key_class, key_tag, probes, share.
     """
+    records = [records] if isinstance(records, str) else list(records)
     for record in records:
         check_record(record)
     lo, hi = parse_date(start), parse_date(stop)
     store = refreshed_store(tables, run_dir, goals, zone=zone)
     facts = store.read(goals=list(goals), dedupe=False)
     obs = facts_ops.union_observations(*[
-        facts_ops.observations(facts, tables.measurements, tables.excluded_vps, goal, list(records), lo, hi)
+        facts_ops.observations(facts, tables.measurements, tables.excluded_vps, goal, records, lo, hi)
         for goal in goals])
     rows = materialize(visibility.observation_rows(obs), f"{run_dir}/key-rows")
     return visibility.key_report_from_rows(rows)

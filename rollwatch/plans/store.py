@@ -254,9 +254,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write a small table (registry, exclusion set) as a new snapshot and read it back."""
-    df.coalesce(1).write.mode("errorifexists").parquet(path)
+def write_snapshot(df: DataFrame, path: str, one_file: bool = False) -> DataFrame:
+    """Write a table as a new snapshot and read it back. ``one_file`` is for the registry, which
+    stays small; the exclusion set grows with the probes and is written by as many tasks as it has."""
+    (df.coalesce(1) if one_file else df).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
