@@ -125,7 +125,7 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, families: dict = FAMI
     chosen = F.broadcast(ids.limit(sample_rows).distinct())
     rows = (docs.select("doc_id", "text", "lang").where("lang is not null and text is not null").join(chosen, "doc_id")
             .select("lang", "text").mapInArrow(_describe, "lang string, x binary").orderBy("lang", "x").collect())
-    x = np.frombuffer(b"".join(r.x for r in rows), np.float32).reshape(-1, BUCKETS)
+    x = np.array([np.frombuffer(r.x, np.float32) for r in rows], np.float32).reshape(-1, BUCKETS)
     return LanguageModel(x, np.array([r.lang for r in rows], object), families)
 
 

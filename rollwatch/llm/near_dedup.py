@@ -91,25 +91,26 @@ def remaining_pairs(placed: DataFrame, compared: DataFrame, labels: DataFrame, s
     rows = (placed.join(labels, F.col("id") == F.col("node"), "left").join(distance, ["hub", "id"], "left")
             .select("id", "keys", F.coalesce("label", "id").alias("label"),
                     F.coalesce("distance", F.lit(0.0)).alias("distance")).join(sketches, "id"))
-    within = F.abs(F.col("da") - F.col("db")) <= 1 - percent / 100 + 1e-9
-    sized = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-    alike = sized & may_overlap("sa", "sb", percent)
-    found = None
+    leaves = None
     for depth in range(DEEP - SHALLOW + 1):
         rows = rows.withColumn("region", F.col("keys")[depth])
         size = (rows.groupBy("region").agg(F.count("*").alias("size"), F.min("label").alias("lo"), F.max("label").alias("hi"))
                 .where("lo != hi").select("region", "size"))
         rows = stored(rows.join(size, "region"), "open-regions")
-        last = depth == DEEP - SHALLOW
-        small = rows if last else rows.where(F.col("size") <= CROWDED)
-        left = small.select("region", F.col("id").alias("a"), F.col("label").alias("la"), F.col("distance").alias("da"),
-                            F.col("sketch").alias("sa"), F.col("n").alias("na"))
-        right = small.select("region", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("distance").alias("db"),
-                             F.col("sketch").alias("sb"), F.col("n").alias("nb"))
-        pairs = left.join(right, "region").where((F.col("la") < F.col("lb")) & within & alike).select("a", "b")
-        found = pairs if found is None else found.unionByName(pairs)
-        rows = rows.where(F.col("size") > CROWDED).select("id", "keys", "label", "distance", "n", "sketch")
-    return found.distinct()
+        done = F.lit(True) if depth == DEEP - SHALLOW else F.col("size") <= CROWDED
+        leaf = rows.where(done).select("region", "id", "label", "distance", "n", "sketch")
+        leaves = leaf if leaves is None else leaves.unionByName(leaf)
+        rows = rows.where(~done).select("id", "keys", "label", "distance", "n", "sketch")
+    regions = leaves.groupBy("id").agg(F.collect_set("region").alias("regions"))
+    leaves = stored(leaves.join(regions, "id"), "leaf-regions")
+    side = lambda x: leaves.select("region", *[F.col(c).alias(c + x) for c in leaves.columns if c != "region"])
+    within = F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - percent / 100 + 1e-9
+    sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    # A pair that shares several regions comes from the first of them only.
+    once = F.array_min(F.array_intersect("regions_a", "regions_b")) == F.col("region")
+    return (side("_a").join(side("_b"), "region")
+            .where((F.col("label_a") < F.col("label_b")) & within & sized & may_overlap("sketch_a", "sketch_b", percent) & once)
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
 
 def compared_sets(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:

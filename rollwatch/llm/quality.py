@@ -120,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     rows = (sample.select("label", F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(_describe, "label int, x array<double>").orderBy("x", "label").collect())
     y = np.array([r.label for r in rows], float)
-    return BoostedTrees(np.array([r.x for r in rows], float).reshape(len(y), -1), y)
+    return BoostedTrees(np.array([r.x for r in rows], float) if rows else np.zeros((0, 1)), y)
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
