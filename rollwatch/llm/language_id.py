@@ -116,7 +116,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, end, data, offsets in byte_runs(rows.column("text")):
             x = trigram_frequencies(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("lang")[first:end], pa.array([r.tobytes() for r in x], pa.binary())], names=["lang", "x"])
+                [rows.column("lang")[first:end], pa.array([r.tobytes() for r in x.astype(np.float16)], pa.binary())], names=["lang", "x"])
 
 
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, families: dict = FAMILIES) -> LanguageModel:
@@ -125,8 +125,12 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, families: dict = FAMI
     chosen = F.broadcast(ids.limit(sample_rows).distinct())
     rows = (docs.select("doc_id", "text", "lang").where("lang is not null and text is not null").join(chosen, "doc_id")
             .select("lang", "text").mapInArrow(_describe, "lang string, x binary").orderBy("lang", "x").collect())
-    x = np.array([np.frombuffer(r.x, np.float32) for r in rows], np.float32).reshape(-1, BUCKETS)
-    return LanguageModel(x, np.array([r.lang for r in rows], object), families)
+    languages = np.array([r.lang for r in rows], object)
+    x = np.zeros((len(rows), BUCKETS), np.float32)
+    for i in range(len(rows)):  # half-precision rows are let go one by one, to spare the driver
+        x[i] = np.frombuffer(rows[i].x, np.float16)
+        rows[i] = None
+    return LanguageModel(x, languages, families)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
