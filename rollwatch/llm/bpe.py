@@ -29,7 +29,8 @@ from rollwatch.llm.common import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MEMO_WORDS = 600_000
-PUNCTUATION = ".,;:!?|%$&*#)"
+# Latin letters and digits at the start of a word, then nothing or an ASCII character of another kind.
+HALVES = r"(?s)^(?P<stem>[0-9A-Za-zÀ-ÖØ-öø-ɏ]*)(?P<rest>(?:[!-/:-@\[-`{-~].*)?)$"
 NEVER = np.int64(1) << 40
 # The characters with Unicode's White_Space property, for use inside a character class.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -182,54 +183,65 @@ class Encoder:
         return [[i for u in us for i in (ids[u] if isinstance(u, str) else (u,))] for us in units]
 
 
+def gathered(flat: np.ndarray, start: np.ndarray, length: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``flat`` numbered ``code``, one after the other, and where each begins and ends."""
+    count = length[code]
+    total = np.concatenate(([0], np.cumsum(count)))
+    return flat[np.repeat(start[code] - total[:-1], count) + np.arange(total[-1])], total
+
+
+def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids one after the other, and the length of each list."""
+    length = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int32, length.sum()), length
+
+
 class Words:
     """Encodes texts by their distinct words and remembers a bounded number of words.
 
     Only ASCII white space separates words here, so that a word may still hold other white
     space, which its encoding drops. Words are looked up once per run of texts; the texts are
-    put together from the words' ids with numpy.
+    put together from the words' ids with numpy. ``encode`` gives all ids of a list of words and
+    each word's number of ids.
     """
 
     def __init__(self, encode, limit: int = MEMO_WORDS):
-        self.encode, self.limit, self.memo = encode, limit, {}
+        self.encode, self.limit = encode, limit
+        self.places = {"": 0}
+        self.flat, self.length = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts one after the other, and where each text's ids begin and end."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        known = self.lookup(words.dictionary.to_pylist())
-        length = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.fromiter(chain.from_iterable(known), np.int32, length.sum())
-        code = words.indices.to_numpy(zero_copy_only=False)
-        count = length[code]
-        total = np.concatenate(([0], np.cumsum(count)))
-        start = (np.cumsum(length) - length)[code] - total[:-1]
+        # Leading letters and digits are encoded apart from what follows them anyway, and case does
+        # not count, so fewer distinct parts than words remain to encode.
+        halves = pc.extract_regex(words.dictionary, HALVES)
+        stems = pc.coalesce(pc.ascii_lower(pc.struct_field(halves, "stem")), words.dictionary)
+        parts = pa.concat_arrays([stems, pc.fill_null(pc.struct_field(halves, "rest"), "")]).dictionary_encode()
+        place = self.lookup(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
+        start = np.cumsum(self.length) - self.length
+        flat, ends = gathered(self.flat, start, self.length, place.reshape(2, -1).T.reshape(-1))
+        flat, total = gathered(flat, ends[:-1:2], np.diff(ends[::2]), words.indices.to_numpy())
         offsets = split.offsets.to_numpy()
-        return flat[np.repeat(start, count) + np.arange(total[-1])], total[offsets - offsets[0]]
-
-    def lookup(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Ids of every word. Plain words lose upper case and closing punctuation first, which
-        the encoding treats apart anyway, so that fewer distinct ones remain to encode."""
-        memo = self.memo
-        missing = [w for w in words if w not in memo]
-        if missing:
-            if len(memo) > self.limit:  # the words met first are the frequent ones
-                self.memo = memo = dict(islice(memo.items(), self.limit // 2))
-                missing = [w for w in words if w not in memo]
-            parts = {}
-            for word in missing:
-                stem = word.rstrip(PUNCTUATION)
-                if stem != word and stem.isascii() and stem.isalnum():
-                    parts[word] = stem.lower(), word[len(stem):]
-                elif word.isascii() and word.isalnum():
-                    parts[word] = (word.lower(),)
-                else:
-                    parts[word] = (word,)
-            new = sorted({p for ps in parts.values() for p in ps if p not in memo})
-            memo.update(zip(new, map(tuple, self.encode(new))))
-            for word, ps in parts.items():
-                memo[word] = memo[ps[0]] if len(ps) == 1 else memo[ps[0]] + memo[ps[1]]
-        return [memo[w] for w in words]
+        return flat, total[offsets - offsets[0]]
+
+    def lookup(self, parts: list[str]) -> np.ndarray:
+        """The place of every part among those remembered; new ones are encoded first."""
+        if len(self.places) > self.limit:  # the words met first are the frequent ones
+            self.places = dict(islice(self.places.items(), self.limit // 2))
+            self.length = self.length[:len(self.places)]
+            self.flat = self.flat[:self.length.sum()]
+        known = self.places.get
+        place = np.array([known(p, -1) for p in parts], np.int64)
+        missing = np.flatnonzero(place < 0)
+        if len(missing):
+            new = [parts[i] for i in missing.tolist()]
+            flat, length = self.encode(new)
+            place[missing] = np.arange(len(self.places), len(self.places) + len(new))
+            self.places.update(zip(new, place[missing].tolist()))
+            self.flat, self.length = np.concatenate((self.flat, flat)), np.concatenate((self.length, length))
+        return place
 
 
 class Decoder:
@@ -258,7 +270,7 @@ def tools(spec: str) -> tuple[Words, Decoder]:
     """This worker's encoder and decoder for a tokenizer file's text."""
     if spec not in _tools:
         encoder = Encoder(json.loads(spec))
-        _tools[spec] = Words(encoder.encode), Decoder(encoder)
+        _tools[spec] = Words(lambda words: flattened(encoder.encode(words))), Decoder(encoder)
     return _tools[spec]
 
 

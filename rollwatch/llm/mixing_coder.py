@@ -18,12 +18,13 @@ import zlib
 
 import numpy as np
 
-LANES = 2048
+LANES = 4096
 LANE_IDS = 64  # at least so many ids in a lane, or its own first and last word weigh too much
 SCALE = 20  # order-0 frequencies sum to 2**SCALE
 TOTAL = 26  # all frequencies sum to 2**TOTAL
 HASH = 17
 REFRESH = 16
+TRUST = np.array([0, 0, 1, 2, 1, 2, 3, 3])  # the next reliability after a miss, and after a hit
 HEADER = struct.Struct("<4sIIIII")
 MAGIC = b"MXR1"
 WORD = np.uint64(0xFFFFFFFF)
@@ -38,9 +39,8 @@ class Model:
         self.recent: list[np.ndarray] = []
         self.step = 0
         self.last = np.zeros((2, lanes), np.int64)
-        # For each context the id expected next, and how reliable it has been (0 to 3).
+        # For each context the id expected next times four, plus how reliable it has been (0 to 3).
         self.next = [np.zeros(size, np.int64), np.zeros(1 << HASH, np.int64)]
-        self.trust = [np.zeros(size, np.int64), np.zeros(1 << HASH, np.int64)]
         self.right = np.ones((2, 32), np.int64)
         self.seen = np.full(32, 4, np.int64)
         self._spread()
@@ -49,46 +49,55 @@ class Model:
         total = np.concatenate(([0], np.cumsum(self.counts)))
         room = (1 << SCALE) - len(self.counts)
         self.cumulative = np.arange(len(total)) + total * room // total[-1]
+        self.owner = None
 
     def predict(self) -> None:
         """Set the expected ids and the three shares of the next step."""
         older, newer = self.last
         self.at = [newer, ((older * 0x9E3779B1 + newer) * 0x85EBCA6B & 0xFFFFFFFF) >> (32 - HASH)]
-        self.first, self.second = self.next[0][self.at[0]], self.next[1][self.at[1]]
-        self.sure = [self.trust[0][self.at[0]], self.trust[1][self.at[1]]]
+        expected = [self.next[0][self.at[0]], self.next[1][self.at[1]]]
+        self.first, self.second = expected[0] >> 2, expected[1] >> 2
+        self.sure = [expected[0] & 3, expected[1] & 3]
         self.bucket = self.sure[1] * 8 + self.sure[0] * 2 + (self.first == self.second)
         room = (1 << TOTAL) - (1 << (SCALE + 1))
         shares = room * self.right // self.seen
         self.share1, self.share2 = shares[0][self.bucket], shares[1][self.bucket]
         self.share0 = (1 << TOTAL) - self.share1 - self.share2
 
-    def below(self, ids: np.ndarray) -> np.ndarray:
-        """Sum of the frequencies of all smaller ids."""
-        return ((self.cumulative[ids] * self.share0 >> SCALE) + self.share1 * (self.first < ids)
-                + self.share2 * (self.second < ids))
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of the frequencies of all smaller ids, and the ids' own frequencies."""
+        self.hits = self.first == ids, self.second == ids
+        base = self.cumulative[ids] * self.share0 >> SCALE
+        own = (self.cumulative[ids + 1] * self.share0 >> SCALE) - base
+        return (base + self.share1 * (self.first < ids) + self.share2 * (self.second < ids),
+                own + self.share1 * self.hits[0] + self.share2 * self.hits[1])
 
     def find(self, target: np.ndarray) -> np.ndarray:
         """The id whose frequency interval holds ``target``."""
+        if self.owner is None:  # the id at every place of the order-0 frequencies
+            self.owner = np.repeat(np.arange(len(self.counts), dtype=np.int32), np.diff(self.cumulative))
         swap = self.first < self.second
         low, high = np.where(swap, self.first, self.second), np.where(swap, self.second, self.first)
         at_low, at_high = np.where(swap, self.share1, self.share2), np.where(swap, self.share2, self.share1)
         base = lambda ids: self.cumulative[ids] * self.share0 >> SCALE
         past_low, past_high = target >= base(low + 1) + at_low, target - at_low >= base(high + 1) + at_high
         rest = target - np.where(past_low, at_low, 0) - np.where(past_low & past_high, at_high, 0)
-        found = np.searchsorted(self.cumulative, (((rest + 1) << SCALE) - 1) // self.share0, "right") - 1
+        place = (((rest + 1) << SCALE) - 1) // self.share0
+        found = self.owner[np.minimum(place, len(self.owner) - 1)].astype(np.int64)
         found = np.where(past_low & ~past_high & (target - at_low >= base(high)), high, found)
         return np.where(~past_low & (target >= base(low)), low, found)
 
     def update(self, ids: np.ndarray) -> None:
-        hit1, hit2 = self.first == ids, self.second == ids
-        self.right[0] += np.bincount(self.bucket[hit1 & ~hit2], minlength=32)
-        self.right[1] += np.bincount(self.bucket[hit2], minlength=32)
-        self.seen += np.bincount(self.bucket, minlength=32)
-        for order, hit in enumerate((hit1, hit2)):
-            at, sure = self.at[order], self.sure[order]
-            self.next[order][at] = np.where(hit | (sure > 0), self.next[order][at], ids)
-            self.trust[order][at] = np.where(hit, np.minimum(sure + 1, 3), np.maximum(sure - 1, 0))
-        self.last = np.stack([self.last[1], ids])
+        """Learn from the ids whose intervals were taken last."""
+        came = np.bincount(self.bucket * 4 + self.hits[0] * 2 + self.hits[1], minlength=128).reshape(32, 4)
+        self.right[0] += came[:, 2]
+        self.right[1] += came[:, 1] + came[:, 3]
+        self.seen += came.sum(axis=1)
+        for order, expected in enumerate((self.first, self.second)):
+            hit, sure = self.hits[order], self.sure[order]
+            kept = np.where(sure > 0, expected, ids)  # after a hit both are the same
+            self.next[order][self.at[order]] = kept * 4 + TRUST[hit * 4 + sure]
+        self.last = self.last[1], ids
         self.recent.append(ids)
         self.step += 1
         if self.step % REFRESH == 0 or self.step & (self.step - 1) == 0 and self.step < REFRESH:
@@ -97,10 +106,10 @@ class Model:
             self._spread()
 
 
-def _narrow(low, width, start, stop):
+def _narrow(low, width, below, own):
     """The lanes' new low and range for a frequency interval."""
     unit = width >> np.uint64(TOTAL)
-    return low + unit * start.astype(np.uint64), unit * (stop - start).astype(np.uint64)
+    return low + unit * below.astype(np.uint64), unit * own.astype(np.uint64)
 
 
 def _shift(low, width):
@@ -130,7 +139,7 @@ def encode(ids: np.ndarray) -> bytes:
     words, moved = np.zeros((steps + 1, lanes), "<u4"), np.ones((steps + 1, lanes), bool)
     for step, now in enumerate(grid):
         model.predict()
-        low, width = _narrow(low, width, model.below(now), model.below(now + 1))
+        low, width = _narrow(low, width, *model.interval(now))
         words[step] = low >> HALF
         moved[step], low, width = _shift(low, width)
         model.update(now)
@@ -168,7 +177,7 @@ def decode(block: bytes) -> np.ndarray:
         model.predict()
         target = np.minimum((code - low) // (width >> np.uint64(TOTAL)), np.uint64(top)).astype(np.int64)
         now = grid[step] = np.minimum(model.find(target), size - 1)
-        low, width = _narrow(low, width, model.below(now), model.below(now + 1))
+        low, width = _narrow(low, width, *model.interval(now))
         full, low, width = _shift(low, width)
         code = np.where(full, code << HALF | following(full), code)
         model.update(now)

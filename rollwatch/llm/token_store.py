@@ -7,6 +7,7 @@ packed by the context-mixing range coder. Blocks can be read alone and in any or
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,10 +21,11 @@ from tokenizers import Tokenizer
 
 from rollwatch.llm import mixing_coder
 from rollwatch.llm.arrays import batch, byte_runs
-from rollwatch.llm.bpe import Words, tokenizer_text
+from rollwatch.llm.bpe import Words, flattened, gathered, tokenizer_text
 from rollwatch.llm.common import read, stored
 
-BLOCK_IDS = 1 << 19
+BLOCK_IDS = 1 << 20
+TOGETHER = 64  # words encoded as one text
 END_ID = 2
 BLOCKS = "part int, start long, doc_ids array<long>, n_tokens array<long>, packed binary"
 
@@ -31,14 +33,38 @@ _encoders: dict[str, Words] = {}
 
 
 def library_encoder(spec: str) -> Words:
-    """This worker's word-wise encoder that calls the tokenizers library."""
-    if spec not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        _encoders[spec] = Words(lambda words: [
-            e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    """This worker's word-wise encoder that calls the tokenizers library.
+
+    Words of letters only have one token that ends a word, so many of them are encoded as one
+    text and told apart by it; all others are encoded one by one.
+    """
+    if spec in _encoders:
+        return _encoders[spec]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    suffix = json.loads(spec)["model"]["end_of_word_suffix"]
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def singly(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flattened([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def together(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(closes[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else singly(words)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        letters = np.array([w.isalpha() for w in words], bool)
+        order = np.argsort(~letters, kind="stable")
+        words, plain = [words[i] for i in order.tolist()], int(letters.sum())
+        made = [together(words[i:min(i + TOGETHER, plain)]) for i in range(0, plain, TOGETHER)] + [singly(words[plain:])]
+        flat, length = (np.concatenate(x) for x in zip(*made))
+        return gathered(flat, np.cumsum(length) - length, length, np.argsort(order))[0], length[np.argsort(order)]
+
+    _encoders[spec] = Words(encode)
     return _encoders[spec]
 
 
