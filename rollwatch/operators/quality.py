@@ -85,14 +85,16 @@ def late_arrivals(probe_results: DataFrame) -> DataFrame:
 def duplicate_results(probe_results: DataFrame) -> DataFrame:
     """Exact repeats and re-downloads per measurement.
 
-    One scan: rows are first grouped on every column (nested values included, NULLs equal)
-    with their multiplicity, then on every column but ``fetched_at``; the last step counts
-    per measurement. Each step shuffles on whole rows, so a hot measurement is spread out.
+    Each row is reduced to its measurement, download time and a 256-bit digest of all else
+    (nested values included, NULLs equal) before the first shuffle. Rows are grouped on these
+    with their multiplicity, then without the download time; the last step counts per
+    measurement. The digest spreads a hot measurement over all tasks.
     """
-    cols = [f.name for f in schemas.PROBE_RESULTS.fields]
-    result_cols = [c for c in cols if c != "fetched_at"]
-    distinct_rows = probe_results.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    distinct_results = (distinct_rows.groupBy(*result_cols)
+    cols = [f.name for f in schemas.PROBE_RESULTS.fields if f.name not in ("fetched_at", "msm_id")]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
+    distinct_rows = (probe_results.select("msm_id", "fetched_at", digest.alias("digest"))
+                     .groupBy("msm_id", "fetched_at", "digest").agg(F.count(F.lit(1)).alias("n")))
+    distinct_results = (distinct_rows.groupBy("msm_id", "digest")
                         .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions")))
     return (distinct_results.groupBy("msm_id")
             .agg(F.sum("n").alias("rows"), F.sum("versions").alias("distinct_rows"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.columns import key_class
 from rollwatch.operators import facts as facts_ops
-from rollwatch.operators import keys, quality, responses, trust, visibility
-from rollwatch.plans import reports, store
+from rollwatch.operators import keys, quality, responses, rollover, trust, visibility
+from rollwatch.plans import monitor, reports, store
 from rollwatch.session import new_run_dir
 from rollwatch.sources.tables import Tables, load_tables
 
@@ -232,20 +232,31 @@ def export_observations(spark, data_dir):
     return store.export(facts, f"{new_run_dir(spark, 'export')}/measurement_data")
 
 
+def monitoring_runs(spark, data_dir, runs=(1773273600, 1773446400, 1773619200), judge_until=1772582400, store_path=None):
+    """Run the monitor at several times on one lasting store, each run loading only new results; logs
+    what every run did. ``store_path`` continues an existing store."""
+    t = _tables(spark, data_dir)
+    run = new_run_dir(spark, "monitor")
+    lasting = monitor.open_store(spark, store_path or f"{run}/store", t.measurement_data, t.excluded_vps)
+    return monitor.monitoring_runs(t.probe_results, t.measurements, lasting, list(runs), run, judge_until)
+
+
 # Reports
+#
+# Reports with a ``store_path`` keep facts and exclusions there from one call to the next.
 
-def publication_report(spark, data_dir, start=None, stop=None, record=None):
+def publication_report(spark, data_dir, start=None, stop=None, record=None, store_path=None):
     """Key visibility per 300 s bucket, server, key class and tag, with shares, after refreshing the
     store. ``record`` limits the report to "dnskey" or "ds"."""
     return reports.key_report(_tables(spark, data_dir), new_run_dir(spark, "publication"), PUB,
-                              record or KEY_RECORDS, start, stop)
+                              record or KEY_RECORDS, start, stop, store_path=store_path)
 
 
-def propagation_report(spark, data_dir, start=None, stop=None, record=None):
+def propagation_report(spark, data_dir, start=None, stop=None, record=None, store_path=None):
     """Key visibility per TTL bucket, IP version, key class and tag, with shares, after refreshing the
     store. ``record`` limits the report to "dnskey" or "ds"."""
     return reports.key_report(_tables(spark, data_dir), new_run_dir(spark, "propagation"), PROP,
-                              record or KEY_RECORDS, start, stop)
+                              record or KEY_RECORDS, start, stop, store_path=store_path)
 
 
 def trustchain_report(spark, data_dir, start=None, stop=None):
@@ -253,9 +264,10 @@ def trustchain_report(spark, data_dir, start=None, stop=None):
     return reports.trustchain_report(_tables(spark, data_dir), new_run_dir(spark, "trustchain"), start, stop)
 
 
-def groundtruth_run(spark, data_dir, start=None, stop=None):
+def groundtruth_run(spark, data_dir, start=None, stop=None, store_path=None):
     """Add resolvers that already fail validation to the exclusion set, after refreshing the store."""
-    return reports.groundtruth_run(_tables(spark, data_dir), new_run_dir(spark, "groundtruth"), start, stop)
+    return reports.groundtruth_run(_tables(spark, data_dir), new_run_dir(spark, "groundtruth"), start, stop,
+                                   store_path=store_path)
 
 
 def key_report_json(spark, data_dir):
@@ -269,6 +281,26 @@ def trust_report_json(spark, data_dir):
     return reports.trust_report_json(trustchain_report(spark, data_dir))
 
 
+# Rollover checks
+
+def key_rollover_phases(spark, data_dir):
+    """Per key, when it was published, when every resolver had returned it and when it was withdrawn."""
+    return rollover.key_rollover_phases(reports.key_sightings(_tables(spark, data_dir), new_run_dir(spark, "phases")))
+
+
+def ds_swap_safety(spark, data_dir, ttl=3600):
+    """Per key-signing key, whether its DS was published or the key dropped before caches could catch up."""
+    t = _tables(spark, data_dir)
+    return rollover.ds_swap_safety(reports.key_sightings(t, new_run_dir(spark, "swap"), [PUB]), ttl)
+
+
+def bogus_diagnosis(spark, data_dir):
+    """Every bogus resolver with the DS and keys it last returned, and whether the rollover broke it."""
+    t = _tables(spark, data_dir)
+    _, states = reports.trustchain_states(t, new_run_dir(spark, "diagnosis-states"))
+    return rollover.bogus_diagnosis(states, reports.key_sightings(t, new_run_dir(spark, "diagnosis-keys"), [PROP]))
+
+
 # Key visibility
 
 def publication_visibility(spark, data_dir, width=visibility.PUBLICATION_WIDTH):

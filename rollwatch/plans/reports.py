@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.operators import facts as facts_ops
-from rollwatch.operators import trust, visibility
+from rollwatch.operators import rollover, trust, visibility
 from rollwatch.operators.responses import DEFAULT_ZONE
+from rollwatch.plans.monitor import open_store
 from rollwatch.plans.store import FactStore, materialize, refresh, write_snapshot
 from rollwatch.sources.tables import Tables
 
@@ -36,16 +37,30 @@ def check_record(record: str) -> None:
         raise ValueError(f"record must be one of {facts_ops.KEY_RECORDS}, not {record!r}")
 
 
-def refreshed_store(tables: Tables, run_dir: str, goals, zone: str = DEFAULT_ZONE) -> FactStore:
+def report_store(tables: Tables, run_dir: str, store_path: str | None = None) -> FactStore:
+    """The lasting store at ``store_path``, or without one a store of this run only."""
+    if store_path is not None:
+        return open_store(tables.spark, store_path, tables.measurement_data, tables.excluded_vps)
+    return FactStore(tables.spark, f"{run_dir}/store", seed=tables.measurement_data)
+
+
+def exclusions(tables: Tables, store: FactStore) -> DataFrame:
+    """The exclusion set the store has grown, or the given one."""
+    own = store.exclusions()
+    return tables.excluded_vps if own is None else own
+
+
+def refreshed_store(tables: Tables, run_dir: str, goals, zone: str = DEFAULT_ZONE,
+                    store_path: str | None = None) -> FactStore:
     """The fact store after loading the goals' new raw results (as the refresh job does)."""
-    store = FactStore(tables.spark, f"{run_dir}/store", seed=tables.measurement_data)
+    store = report_store(tables, run_dir, store_path)
     registry = tables.measurements.where(F.col("monitoring_goal").isin(list(goals)))
     refresh(tables.probe_results, registry, store, f"{run_dir}/refresh", stop=None, zone=zone)
     return store
 
 
 def key_reports(tables: Tables, run_dir: str, goals, records=("dnskey", "ds"), start: str | None = None,
-                stop: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+                stop: str | None = None, zone: str = DEFAULT_ZONE, store_path: str | None = None) -> DataFrame:
     """Visibility reports of several goals ('pubdelay', 'propdelay') after one refresh.
 
     The observations' key rows are written once to the run folder; buckets, visibility and
@@ -56,31 +71,41 @@ def key_reports(tables: Tables, run_dir: str, goals, records=("dnskey", "ds"), s
     for record in records:
         check_record(record)
     lo, hi = parse_date(start), parse_date(stop)
-    store = refreshed_store(tables, run_dir, goals, zone=zone)
+    store = refreshed_store(tables, run_dir, goals, zone, store_path)
     facts = store.read(goals=list(goals), dedupe=False)
     obs = facts_ops.union_observations(*[
-        facts_ops.observations(facts, tables.measurements, tables.excluded_vps, goal, records, lo, hi)
+        facts_ops.observations(facts, tables.measurements, exclusions(tables, store), goal, records, lo, hi)
         for goal in goals])
     rows = materialize(visibility.observation_rows(obs), f"{run_dir}/key-rows")
     return visibility.key_report_from_rows(rows)
 
 
 def key_report(tables: Tables, run_dir: str, goal: str, records=("dnskey", "ds"), start: str | None = None,
-               stop: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+               stop: str | None = None, zone: str = DEFAULT_ZONE, store_path: str | None = None) -> DataFrame:
     """Visibility report of ``goal`` ('pubdelay' or 'propdelay') for the given records.
 
     Columns: record, bucket, target, key_class, key_tag, probes, share.
     """
-    return (key_reports(tables, run_dir, [goal], records, start, stop, zone)
+    return (key_reports(tables, run_dir, [goal], records, start, stop, zone, store_path)
             .select("record", "bucket", "target", "key_class", "key_tag", "probes", "share"))
 
 
+def key_sightings(tables: Tables, run_dir: str, goals=("pubdelay", "propdelay"), zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Key sightings of the refreshed store, written once to the run folder (see ``rollover``)."""
+    store = refreshed_store(tables, run_dir, goals, zone)
+    facts = store.read(goals=list(goals), dedupe=False)
+    obs = facts_ops.union_observations(*[
+        facts_ops.observations(facts, tables.measurements, exclusions(tables, store), goal, facts_ops.KEY_RECORDS)
+        for goal in goals])
+    return materialize(rollover.key_sightings(obs), f"{run_dir}/key-sightings")
+
+
 def trustchain_states(tables: Tables, run_dir: str, start: str | None = None, stop: str | None = None,
-                      zone: str = DEFAULT_ZONE):
+                      zone: str = DEFAULT_ZONE, store_path: str | None = None):
     """Return-code matrix and VP states over the refreshed trust-chain facts."""
     lo, hi = parse_date(start), parse_date(stop)
-    store = refreshed_store(tables, run_dir, ["trustchain"], zone=zone)
-    obs = facts_ops.observations(store.read(goals=["trustchain"]), tables.measurements, tables.excluded_vps,
+    store = refreshed_store(tables, run_dir, ["trustchain"], zone, store_path)
+    obs = facts_ops.observations(store.read(goals=["trustchain"]), tables.measurements, exclusions(tables, store),
                                  "trustchain", None, lo, hi)
     matrix = materialize(trust.return_code_matrix(obs), f"{run_dir}/matrix")
     return matrix, trust.vp_trust_states(matrix)
@@ -99,28 +124,33 @@ def trustchain_report(tables: Tables, run_dir: str, start: str | None = None, st
 
 
 def groundtruth_run(tables: Tables, run_dir: str, start: str | None = None, stop: str | None = None,
-                    zone: str = DEFAULT_ZONE, complete_buckets_only: bool = False) -> DataFrame:
-    """Add VPs that fail validation to the exclusion set and write the merged set.
+                    zone: str = DEFAULT_ZONE, complete_buckets_only: bool = False,
+                    store_path: str | None = None) -> DataFrame:
+    """Add VPs that fail validation to the exclusion set and write the merged set. With a lasting
+    store they also join its own exclusion set, which all later reports on it apply.
 
     With ``complete_buckets_only``, only buckets in which both test domains were answered
     can exclude a VP, so a partial bucket at the edge of the range does not.
     """
-    matrix, states = trustchain_states(tables, run_dir, start, stop, zone)
+    matrix, states = trustchain_states(tables, run_dir, start, stop, zone, store_path)
+    store = report_store(tables, run_dir, store_path)
+    merged = exclusions(tables, store).select("vp")
     if trust.has_enough_buckets(matrix):
         complete = None
         if complete_buckets_only:
-            complete = trust.complete_buckets(trust_observations(tables, run_dir, start, stop))
-        merged = facts_ops.merge_exclusions(tables.excluded_vps, trust.ground_truth_vps(states, complete))
+            complete = trust.complete_buckets(trust_observations(tables, store, start, stop))
+        merged = facts_ops.merge_exclusions(merged, trust.ground_truth_vps(states, complete))
     else:
         log.warning("not enough trust-chain measurements: fewer than two buckets; nothing added")
-        merged = tables.excluded_vps.select("vp")
-    return write_snapshot(merged, f"{run_dir}/excluded_vps")
+    merged = write_snapshot(merged, f"{run_dir}/excluded_vps")
+    if store_path is not None:
+        store.exclude(merged)
+    return merged
 
 
-def trust_observations(tables: Tables, run_dir: str, start: str | None = None, stop: str | None = None) -> DataFrame:
-    """Trust-chain observations of the store already refreshed under ``run_dir``."""
-    store = FactStore(tables.spark, f"{run_dir}/store", seed=tables.measurement_data)
-    return facts_ops.observations(store.read(goals=["trustchain"]), tables.measurements, tables.excluded_vps,
+def trust_observations(tables: Tables, store: FactStore, start: str | None = None, stop: str | None = None) -> DataFrame:
+    """Trust-chain observations of a store already refreshed."""
+    return facts_ops.observations(store.read(goals=["trustchain"]), tables.measurements, exclusions(tables, store),
                                   "trustchain", None, parse_date(start), parse_date(stop))
 
 

@@ -33,7 +33,9 @@ QUARANTINE = T.StructType([
     T.StructField("msm_id", T.LongType()), T.StructField("prb_id", T.LongType()),
     T.StructField("ts", T.LongType()), T.StructField("vp", T.StringType()),
     T.StructField("abuf", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("raw", schemas.PROBE_RESULTS),
 ])
+BROKEN = T.StructType([T.StructField("document", T.StringType()), T.StructField("file", T.StringType())])
 
 
 def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -59,6 +61,8 @@ class FactStore:
         self.path = path.rstrip("/")
         self.facts_path = f"{self.path}/facts"
         self.quarantine_path = f"{self.path}/quarantine"
+        self.exclusions_path = f"{self.path}/excluded_vps"
+        self.broken_path = f"{self.path}/broken_documents"
         self.seed = seed
 
     def appended(self) -> DataFrame:
@@ -166,6 +170,25 @@ class FactStore:
         return existing if existing is not None else self.spark.createDataFrame([], QUARANTINE)
 
 
+    def exclusions(self) -> DataFrame | None:
+        """The store's own exclusion set, or None when it has none yet."""
+        return read_if_written(self.spark, self.exclusions_path, schemas.EXCLUDED_VPS)
+
+    def exclude(self, vps: DataFrame) -> int:
+        """Add VPs to the exclusion set for all later analyses; returns how many were new.
+
+        The first set is taken over as it is; afterwards each VP is added once.
+        """
+        known = self.exclusions()
+        if known is None:
+            vps.select("vp").write.parquet(self.exclusions_path)
+            return self.exclusions().count()
+        before = known.count()
+        (vps.where(F.col("vp").isNotNull()).select("vp").distinct().join(known, "vp", "left_anti")
+         .write.mode("append").parquet(self.exclusions_path))
+        return self.exclusions().count() - before
+
+
 def _day_start(day) -> int:
     import calendar
     return calendar.timegm(day.timetuple())
@@ -176,16 +199,18 @@ def stage_responses(raw: DataFrame, registry: DataFrame, staging_path: str,
     """Decode every response of ``raw`` once and write the result to ``staging_path``.
 
     The staged table holds, per response, its measurement stamp (NULL when unregistered),
-    whether the message was readable, the raw text and reason of unreadable ones, and the
+    whether the message was readable, the text, reason and raw result of unreadable ones, and the
     fact payloads of readable ones. Returns the staged table read back. With ``replace``,
     an earlier attempt at the same path (a replayed micro-batch) is overwritten.
     """
     dims = bounded_broadcast(registry.select("msm_id", "monitoring_goal", "query_type", "target"))
-    stamped = explode_responses(raw).join(dims, "msm_id", "left")
+    whole = raw.withColumn("raw", F.struct(*[f.name for f in schemas.PROBE_RESULTS.fields]))
+    stamped = explode_responses(whole, keep=("raw",)).join(dims, "msm_id", "left")
     decoded = decode(stamped)
     staged = decoded.select(
         "msm_id", "prb_id", "monitoring_goal", "query_type", "target", "ts", "vp", "malformed",
         F.when(F.col("malformed"), F.col("abuf")).alias("abuf"), "reason",
+        F.when(F.col("malformed"), F.col("raw")).alias("raw"),
         F.when(~F.col("malformed"), fact_payloads(zone)).alias("payloads"))
     staged.write.mode("overwrite" if replace else "errorifexists").parquet(staging_path)
     return raw.sparkSession.read.parquet(staging_path)
@@ -213,6 +238,17 @@ def ingest(raw: DataFrame, registry: DataFrame, store: FactStore, run_dir: str,
     return store.append(staged_facts(staged))
 
 
+def ingest_downloads(documents: DataFrame, registry: DataFrame, store: FactStore, run_dir: str,
+                     zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Ingest downloaded JSON documents (see ``read_downloads``). Broken ones are set aside in the
+    store's folder with their text and file. Returns the facts added."""
+    staged = materialize(documents, f"{run_dir}/documents")
+    broken = staged.where(F.col("broken").isNotNull()).select(F.col("broken").alias("document"), "file").distinct()
+    known = read_if_written(store.spark, store.broken_path, BROKEN)
+    (broken if known is None else broken.subtract(known)).write.mode("append").parquet(store.broken_path)
+    return ingest(staged.where(F.col("broken").isNull()), registry, store, run_dir, zone)
+
+
 def refresh_ranges_for(store: FactStore, registry: DataFrame, stop: int, lookback: int = 300) -> DataFrame:
     """Load ranges per registered measurement from the store's high-water marks.
 

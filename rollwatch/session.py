@@ -53,8 +53,8 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``, or the one set on the context."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write intermediate tables or stream "

@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rollwatch import schemas
 
@@ -59,6 +60,14 @@ def load_tables(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
 
 
+def read_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """Downloaded JSON lines as raw results, with each line's ``file``. A line that is no complete
+    JSON object has its text in ``broken``, and none of its fields should be used."""
+    columns = StructType([*schemas.PROBE_RESULTS.fields, StructField("broken", StringType())])
+    raw = spark.read.schema(columns).option("columnNameOfCorruptRecord", "broken").json(path)
+    return raw.select("*", F.col("_metadata.file_path").alias("file"))
+
+
 def read_results(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Raw probe results as downloaded: JSON lines (one result per line) or Parquet.
 
