@@ -8,6 +8,8 @@ joins that Spark partitions on the fact columns.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,18 +67,21 @@ def drop_excluded(facts: DataFrame, excluded: DataFrame) -> DataFrame:
     return facts.join(excluded.where(F.col("vp").isNotNull()).select("vp"), "vp", "left_anti")
 
 
-def goal_condition(goal: str, records: list[str] | None) -> F.Column:
-    """Rows of one goal and, except for the trust chain, of the given record types."""
+def goal_condition(goal: str | list[str], records: list[str] | None) -> F.Column:
+    """Rows of one goal or several and, except for the trust chain, of the given record types."""
+    if not isinstance(goal, str):
+        return reduce(or_, [goal_condition(g, records) for g in goal])
     cond = F.col("monitoring_goal") == goal
     if goal != "trustchain" and records is not None:
         cond = cond & F.col("query_type").isin(records)
     return cond
 
 
-def observations(facts: DataFrame, registry: DataFrame, excluded: DataFrame | None, goal: str,
+def observations(facts: DataFrame, registry: DataFrame, excluded: DataFrame | None, goal: str | list[str],
                  records: Iterable[str] | str | None = None, start: int | None = None,
                  stop: int | None = None) -> DataFrame:
     """Facts of the selected measurements in ``start <= ts <= stop``, without excluded VPs.
+    Several goals are read in one scan.
 
     ``records`` is one record type, several, or None for all (the trust chain ignores it).
     A fact belongs to a measurement when msm_id, goal, query type and target all match. The
@@ -86,8 +91,9 @@ def observations(facts: DataFrame, registry: DataFrame, excluded: DataFrame | No
     if isinstance(records, str):
         records = [records]
     records = list(records) if records is not None else None
-    for record in records or [None]:
-        check_goal(goal, record)
+    for one in [goal] if isinstance(goal, str) else goal:
+        for record in records or [None]:
+            check_goal(one, record)
     cond = goal_condition(goal, records)
     if start is not None:
         cond = cond & (F.col("ts") >= start)

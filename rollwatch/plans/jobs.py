@@ -30,18 +30,18 @@ def _facts(t: Tables, dedupe: bool = True) -> DataFrame:
     return facts_ops.stored_facts(t.measurement_data, dedupe)
 
 
-def _obs(t: Tables, goal: str, records=None, dedupe: bool = True) -> DataFrame:
+def _obs(t: Tables, goal: str | list[str], records=None, dedupe: bool = True) -> DataFrame:
     return facts_ops.observations(_facts(t, dedupe), t.measurements, t.excluded_vps, goal, records)
 
 
-def _key_rows(t: Tables, goal: str) -> DataFrame:
+def _key_rows(t: Tables, goal: str | list[str]) -> DataFrame:
     """Key rows for analyses that take distinct counts, minima and maxima only, so repeated
     facts need not be removed first."""
     return visibility.key_rows(_obs(t, goal, KEY_RECORDS, dedupe=False))
 
 
 def _all_key_rows(t: Tables) -> DataFrame:
-    return _key_rows(t, PUB).unionByName(_key_rows(t, PROP))
+    return _key_rows(t, [PUB, PROP])
 
 
 # Raw results and decoding
@@ -228,7 +228,7 @@ def stop_measurements(spark, data_dir, goal=PROP, record="dnskey"):
 def export_observations(spark, data_dir):
     """Facts in export form (JSON payload), written as one export ordered by measurement and time."""
     t = _tables(spark, data_dir)
-    facts = facts_ops.union_observations(*[_obs(t, goal) for goal in (PUB, PROP, TRUST)])
+    facts = _obs(t, [PUB, PROP, TRUST])
     return store.export(facts, f"{new_run_dir(spark, 'export')}/measurement_data")
 
 
@@ -354,7 +354,7 @@ def server_key_visibility(spark, data_dir):
 def key_class_census(spark, data_dir):
     """Facts, VPs and tags per key class, showing which classes reports leave out."""
     t = _tables(spark, data_dir)
-    obs = _obs(t, PUB, KEY_RECORDS).unionByName(_obs(t, PROP, KEY_RECORDS))
+    obs = _obs(t, [PUB, PROP], KEY_RECORDS)
     return visibility.key_class_census(obs)
 
 
@@ -416,7 +416,7 @@ def ds_dnskey_mismatch(spark, data_dir):
 def key_inventory(spark, data_dir):
     """Every key and DS tag observed, with first and last sighting and how widely it was seen."""
     t = _tables(spark, data_dir)
-    obs = _obs(t, PUB, KEY_RECORDS).unionByName(_obs(t, PROP, KEY_RECORDS))
+    obs = _obs(t, [PUB, PROP], KEY_RECORDS)
     rows = obs.select(F.col("monitoring_goal").alias("goal"), key_class("flags").alias("key_class"),
                       "key_tag", "algorithm", "ts", "vp")
     return keys.key_inventory(rows)
@@ -498,14 +498,14 @@ def exclusion_impact(spark, data_dir):
 def resolver_address_classes(spark, data_dir):
     """VPs and facts per goal, IP version and class of the resolver address."""
     t = _tables(spark, data_dir)
-    obs = facts_ops.union_observations(*[_obs(t, goal) for goal in (PROP, TRUST)])
+    obs = _obs(t, [PROP, TRUST])
     return quality.resolver_address_classes(obs)
 
 
 def resolver_family_mismatch(spark, data_dir):
     """Resolver VPs whose address family differs from their measurement's IP version."""
     t = _tables(spark, data_dir)
-    obs = facts_ops.union_observations(*[_obs(t, goal) for goal in (PROP, TRUST)])
+    obs = _obs(t, [PROP, TRUST])
     return quality.resolver_family_mismatch(obs)
 
 

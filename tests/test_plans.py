@@ -44,3 +44,10 @@ def test_scan_reads_only_needed_nested_fields(spark, data_dir, capsys):
     scan = [line for line in plan.splitlines() if line.startswith("ReadSchema: struct<msm_id:bigint,prb_id")][0]
     assert "resultset:array<struct<af:int,dst_addr:string,result:struct<abuf:string>>>" in scan
     assert "fetched_at" not in scan and "src_addr" not in scan
+
+
+@pytest.mark.parametrize("name, scans", [("key_share", 2), ("key_class_census", 1), ("key_inventory", 1), ("trust_state_shares", 1)])
+def test_both_goals_are_read_in_one_scan(spark, data_dir, capsys, name, scans):
+    plan = plan_of(getattr(jobs, name)(spark, data_dir), capsys)
+    reads = [line for line in plan.splitlines() if line.startswith("Location:") and "measurement_data" in line]
+    assert len(reads) == scans
