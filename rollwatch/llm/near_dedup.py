@@ -1,12 +1,13 @@
 """Near-duplicate documents by an LSH forest.
 
 Every document has a MinHash signature in several orders ("trees"). Documents that agree on the
-first values of an order share a region there, and a region that is crowded is divided by further
-values until it is not. Candidates come from regions in two rounds, so that groups of thousands
-of copies cost as many comparisons as they have members:
+first values of an order share a region there. There are so many trees that two documents with the
+wanted overlap share a region in all but one of five million cases, however many others are like
+them. Candidates come from regions in two rounds, so that groups of thousands of copies cost as
+many comparisons as they have members:
 
-1. Each member is compared with the region's most central one: the document whose longest
-   prefixes are shared by the most others, as an original's are by its edited copies.
+1. Each member is compared with the region's most central one: the document whose regions are
+   shared by the most others, as an original's are by its edited copies.
 2. Only where a region's members still lie in different groups are they compared across groups,
    and only if their distances to the central member allow it: one minus the overlap is a metric,
    so two documents are at least as far apart as these distances differ. Pairs whose sketches
@@ -31,83 +32,64 @@ from rollwatch.llm.components import component_labels
 from rollwatch.llm.shingle_sets import Forest, mixed, shingle_sets
 
 WORDS, PERCENT = 5, 80
-TREES, SHALLOW, DEEP = 16, 3, 6
-CROWDED = 64
 SALTS = 256
 
 
-def signatures(docs: DataFrame, k: int) -> DataFrame:
+def signatures(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """``doc_id, n, same, also, keys, sketch``: set size, two hashes of the whole set, MinHash data."""
-    forest = Forest(TREES, SHALLOW, DEEP)
-    width = DEEP - SHALLOW + 1
+    forest = Forest(percent)
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("same", pa.int64()), ("also", pa.int64()),
-                        ("keys", pa.list_(pa.list_(pa.int64()))), ("sketch", pa.list_(pa.int64()))])
+                        ("keys", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for first, end, data, offsets in byte_runs(rows.column("text")):
                 sets = shingle_sets(data, offsets, k)
                 values = [forest.values(s) if len(s) else None for s in sets]
-                keys = [forest.keys(v).reshape(-1) for v in values if v is not None]
-                flat = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
-                trees = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, width, dtype=np.int32), flat)
-                per = np.cumsum([0] + [TREES * (len(s) > 0) for s in sets]).astype(np.int32)
                 both = np.array([(s.sum(), mixed(s).sum()) for s in sets], np.uint64).view(np.int64)
                 yield batch(schema, rows.column("doc_id")[first:end], [len(s) for s in sets], both[:, 0], both[:, 1],
-                            pa.ListArray.from_arrays(per, trees),
+                            [None if v is None else forest.keys(v) for v in values],
                             [None if v is None else forest.sketch(v) for v in values])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")) \
-        .mapInArrow(run, "doc_id long, n long, same long, also long, keys array<array<long>>, sketch array<long>")
+        .mapInArrow(run, "doc_id long, n long, same long, also long, keys array<long>, sketch array<long>")
 
 
 def with_hubs(members: DataFrame) -> DataFrame:
-    """``id, keys, hub``: every member of a shared region with the region's most central member."""
-    deep = members.select("id", F.element_at("keys", -1).alias("deep"))
-    crowd = deep.groupBy("deep").agg(F.count("*").alias("size"))
-    weight = deep.join(crowd, "deep").groupBy("id").agg(F.sum("size").alias("weight"))
-    placed = members.join(weight, "id").withColumn("region", F.col("keys")[0])
-    hubs = placed.groupBy("region").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub"))
-    return placed.join(hubs, "region").select("id", "keys", "hub")
+    """``id, region, hub``: every member of a shared region with the region's most central member."""
+    weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    hubs = (members.join(weight, "id").groupBy("region")
+            .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub")))
+    return members.join(hubs, "region").select("id", "region", "hub")
 
 
 def may_overlap(a: str, b: str, percent: int) -> Column:
     """Whether two sketches are within four standard deviations of the wanted overlap."""
     equal = F.lit(0)
-    for i in range(Forest.SKETCH // 16):
+    for i in range(Forest.VALUES // 16):
         unlike = F.col(a)[i].bitwiseXOR(F.col(b)[i])
         unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1))
         unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 2)).bitwiseAND(F.lit(0x1111111111111111))
         equal += 16 - F.bit_count(unlike)
     share = (1 + 15 * percent / 100) / 16  # unequal values agree in four bits one time in 16
-    return equal >= Forest.SKETCH * share - 4 * (Forest.SKETCH * share * (1 - share)) ** 0.5
+    return equal >= Forest.VALUES * share - 4 * (Forest.VALUES * share * (1 - share)) ** 0.5
 
 
-def remaining_pairs(placed: DataFrame, compared: DataFrame, labels: DataFrame, sketches: DataFrame,
+def remaining_pairs(placed: DataFrame, compared: DataFrame, labels: DataFrame, classes: DataFrame,
                     percent: int) -> DataFrame:
-    """``a, b``: members of one region that lie in different groups and may still be linked, each
-    region as deep as its crowd asks for."""
+    """``a, b``: members of one region that lie in different groups and may still be linked."""
     distance = compared.select(F.col("a").alias("hub"), F.col("b").alias("id"), (1 - F.col("overlap")).alias("distance"))
     rows = (placed.join(labels, F.col("id") == F.col("node"), "left").join(distance, ["hub", "id"], "left")
-            .select("id", "keys", F.coalesce("label", "id").alias("label"),
-                    F.coalesce("distance", F.lit(0.0)).alias("distance")).join(sketches, "id"))
-    leaves = None
-    for depth in range(DEEP - SHALLOW + 1):
-        rows = rows.withColumn("region", F.col("keys")[depth])
-        size = (rows.groupBy("region").agg(F.count("*").alias("size"), F.min("label").alias("lo"), F.max("label").alias("hi"))
-                .where("lo != hi").select("region", "size"))
-        rows = stored(rows.join(size, "region"), "open-regions")
-        done = F.lit(True) if depth == DEEP - SHALLOW else F.col("size") <= CROWDED
-        leaf = rows.where(done).select("region", "id", "label", "distance", "n", "sketch")
-        leaves = leaf if leaves is None else leaves.unionByName(leaf)
-        rows = rows.where(~done).select("id", "keys", "label", "distance", "n", "sketch")
-    regions = leaves.groupBy("id").agg(F.collect_set("region").alias("regions"))
-    leaves = stored(leaves.join(regions, "id"), "leaf-regions")
+            .select("id", "region", F.coalesce("label", "id").alias("label"),
+                    F.coalesce("distance", F.lit(0.0)).alias("distance")))
+    mixed = rows.groupBy("region").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
+    leaves = stored(rows.join(mixed, "region", "left_semi").join(classes.select("id", "n", "sketch", "keys"), "id"),
+                    "mixed-regions")
     side = lambda x: leaves.select("region", *[F.col(c).alias(c + x) for c in leaves.columns if c != "region"])
     within = F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - percent / 100 + 1e-9
     sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     # A pair that shares several regions comes from the first of them only.
-    once = F.array_min(F.array_intersect("regions_a", "regions_b")) == F.col("region")
+    once = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("region")
     return (side("_a").join(side("_b"), "region")
             .where((F.col("label_a") < F.col("label_b")) & within & sized & may_overlap("sketch_a", "sketch_b", percent) & once)
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
@@ -154,13 +136,13 @@ def near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) ->
     Null texts and texts without words have an empty set and are linked with nothing. A null id
     belongs to the component of its text and is kept only when it is alone there.
     """
-    signed = stored(signatures(docs, k), "signatures")
+    signed = stored(signatures(docs, k, percent), "signatures")
     content = ["n", "same", "also"]
     classes = stored(signed.where("n > 0").groupBy(*content)
                      .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")), "classes")
-    spread = classes.where("id is not null").select("id", F.explode("keys").alias("keys"))
-    shared = spread.groupBy(F.col("keys")[0].alias("region")).agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(spread.join(shared, F.col("keys")[0] == F.col("region"), "left_semi"), "region-members")
+    spread = classes.where("id is not null").select("id", F.explode("keys").alias("region"))
+    shared = spread.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(spread.join(shared, "region"), "region-members")
     wanted = members.select("id").distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("text is not null")
                    .join(wanted, "id", "left_semi"), "region-texts")
@@ -168,7 +150,7 @@ def near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) ->
     pairs = placed.select(F.col("hub").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
     compared = stored(compared_sets(pairs, texts, k, percent), "compared")
     labels = component_labels(compared.where("linked"))
-    rest = remaining_pairs(placed, compared, labels, classes.select("id", "n", "sketch"), percent)
+    rest = remaining_pairs(placed, compared, labels, classes, percent)
     more = stored(compared_sets(rest, texts, k, percent).where("linked").select("a", "b"), "links")
     if not more.isEmpty():
         labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))

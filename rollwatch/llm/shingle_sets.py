@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -69,18 +71,25 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> list[np.ndarr
 
 
 class Forest:
-    """MinHash values of a set: keys of several sorted orders, and a short sketch.
+    """MinHash values of a set: one region key per tree, and a short sketch.
 
-    The keys are those of the first ``shallow`` to ``deep`` values of each order. The sketch has
-    four bits of each of ``SKETCH`` values; the share of equal fours estimates the overlap.
+    A tree's key is that of its first ``depth`` values. Depth and number of trees follow from
+    ``percent``: the deepest trees of which ``VALUES`` hold enough that two sets with that overlap
+    share no key in at most ``LOSS`` of all cases. The sketch has four bits of each value; the
+    share of equal fours estimates the overlap.
     """
 
-    SKETCH = 256
-
-    def __init__(self, trees: int, shallow: int, deep: int):
-        self.trees, self.shallow, self.deep = trees, shallow, deep
-        count = max(trees * deep, self.SKETCH)
-        draws = mixed(np.arange(2 * count, dtype=np.uint64) + np.uint64(12345)).astype(np.uint32)
+    VALUES = 256
+    LOSS = 2e-7
+
+    def __init__(self, percent: int):
+        self.depth, self.trees = 1, self.VALUES
+        for depth in range(1, 17):
+            alike = (percent / 100) ** depth
+            trees = math.ceil(math.log(self.LOSS) / math.log1p(-alike)) if alike < 1 else 1
+            if trees * depth <= self.VALUES:
+                self.depth, self.trees = depth, trees
+        draws = mixed(np.arange(2 * self.VALUES, dtype=np.uint64) + np.uint64(12345)).astype(np.uint32)
         self.flip, self.factor = draws[::2, None], draws[1::2, None] | np.uint32(1)
 
     def values(self, shingles: np.ndarray) -> np.ndarray:
@@ -91,17 +100,15 @@ class Forest:
         return least.astype(np.uint64)
 
     def keys(self, values: np.ndarray) -> np.ndarray:
-        """For every tree a row of prefix keys, shortest prefix first."""
-        values = values[:self.trees * self.deep].reshape(self.trees, self.deep)
+        """One key for every tree."""
+        values = values[:self.trees * self.depth].reshape(self.trees, self.depth)
         key = mixed(np.arange(1, self.trees + 1, dtype=np.uint64))
-        keys = []
-        for depth in range(self.deep):
-            key = mixed(key * BASE + values[:, depth])
-            keys.append(key)
-        return np.stack(keys[self.shallow - 1:], axis=1).view(np.int64)
+        for level in range(self.depth):
+            key = mixed(key * BASE + values[:, level])
+        return key.view(np.int64)
 
     def sketch(self, values: np.ndarray) -> np.ndarray:
         """Four bits of each value, in 64-bit words of 16 values."""
-        bits = mixed(values[:self.SKETCH]) & np.uint64(15)
+        bits = mixed(values) & np.uint64(15)
         shifts = np.arange(0, 64, 4, dtype=np.uint64)
         return np.bitwise_or.reduce(bits.reshape(-1, 16) << shifts, axis=1).view(np.int64)
