@@ -1,7 +1,8 @@
 """Replace personal data and secrets by keyed surrogates.
 
 E-mail addresses, telephone and card numbers, IPv4 addresses, hexadecimal secrets and names after
-a form of address are replaced by invented values of the same type, script, gender and layout.
+a form of address are replaced by invented values of the same type, script, gender and layout. So
+is every other mention of such a name in the same document, with or without the form of address.
 A value has the same surrogate wherever it appears, so that references survive, and different
 values have different ones: proposals for all distinct values of the corpus are compared with
 each other and with the real values, and whichever collides draws again.
@@ -38,8 +39,18 @@ ADDRESS = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин"),
 }
 GENDER = {title: gender for gender, titles in ADDRESS.items() for title in titles}
-NAME = re.compile(r"(?<!\w)(" + "|".join(sorted(GENDER, key=len, reverse=True))
-                  + r")(\.? )([^\W\d_a-zà-ÿа-я][^\W\d_]+(?: [^\W\d_a-zà-ÿа-я][^\W\d_]+)?)")
+ABBREVIATED = ("Mrs", "Ms", "Mme", "Sra", "г-жа", "Mr", "Sr", "г-н")  # may end in a full stop
+LETTER = r"[^\W\d_]"
+CAPITAL = r"[^\W\d_a-z" + "".join(c for c in map(chr, range(0xDF, 0x530)) if c.islower()) + "]"
+# One part of a name: Smith, Jean-Paul, O'Brien, but not the 's of a genitive.
+PART = rf"(?:{CAPITAL}['’]{LETTER}{{2,}}|{CAPITAL}{LETTER}+)(?:-{LETTER}+|['’]{CAPITAL}{LETTER}+)*"
+# Particles and initials may stand before a part; they are kept.
+BEFORE = rf"(?:(?:von|van|de|del|di|da|du|der|den|la)[ \xa0]|[dl]['’]|{CAPITAL}\.[ \xa0]?)*"
+TITLES = "|".join(sorted(GENDER, key=len, reverse=True))
+NAME = re.compile(rf"(?<!\w)({TITLES})(?:(?:(?<={')|(?<='.join(ABBREVIATED)}))\.)?[ \xa0\n]"
+                  rf"({BEFORE}{PART}(?:[ \xa0]{BEFORE}(?!(?:{TITLES})\b){PART})*)")
+BARE = re.compile(rf"(?<!\w){PART}(?!\w)")
+WORD = re.compile(rf"{LETTER}{{2,}}")
 # Syllables and endings of invented names by script: given names by gender, then surnames.
 NAMES = {
     "latin": (("ma", "le", "ro", "ni", "sa", "vi", "da", "ju", "te", "li"), {"f": "na", "m": "n"}, {"f": "ner", "m": "ner"}),
@@ -57,15 +68,21 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
         for kind in ("secret", "card", "phone", "ip"):
             found += [(m.start(), m.end(), kind, m[0].lower() if kind in ("secret", "ip") else re.sub(r"\D", "", m[0]))
                       for m in PATTERNS[kind].finditer(text)]
+    names = {}
     for m in NAME.finditer(text):
-        parts, at, gender = m[3].split(" "), m.start(3), GENDER[m[1]]
-        for i, part in enumerate(parts):
-            script = "cyrillic" if re.match("[Ѐ-ӿ]", part) else "latin"
-            role = "given" if i + 1 < len(parts) else "family"
+        gender, last = GENDER[m[1]], m.start(2) + max(m[2].rfind(" "), m[2].rfind("\xa0"))
+        for word in WORD.finditer(text, m.start(2), m.end(2)):
+            if word[0].islower() and text[word.start() - 1] not in "-'’":
+                continue  # a particle
+            script = "cyrillic" if re.match("[Ѐ-ӿ]", word[0]) else "latin"
+            role = "given" if word.start() < last else "family"
             # A surname is shared by both genders unless its ending shows one.
             shown = gender if role == "given" or script == "cyrillic" else "m"
-            found.append((at, at + len(part), f"{role}-{shown}-{script}", part.lower()))
-            at += len(part) + 1
+            found.append((word.start(), word.end(), f"{role}-{shown}-{script}", word[0].lower()))
+            names.setdefault(word[0].lower(), found[-1][2])
+    if names:
+        found += [(word.start(), word.end(), names[word[0].lower()], word[0].lower()) for m in BARE.finditer(text)
+                  for word in WORD.finditer(text, m.start(), m.end()) if word[0].lower() in names]
     kept, end = [], 0
     for m in sorted(found, key=lambda m: (m[0], -m[1])):
         if m[0] >= end:
@@ -132,7 +149,7 @@ def rendered(mention: str, kind: str, surrogate: str) -> str:
         return "".join(s.upper() if m.isupper() else s for s, m in zip(surrogate, mention))
     if kind == "ip":
         return surrogate
-    return surrogate.upper() if mention.isupper() else surrogate.capitalize()
+    return surrogate.upper() if mention.isupper() else surrogate if mention.islower() else surrogate.capitalize()
 
 
 def found_entities(docs: DataFrame) -> DataFrame:
