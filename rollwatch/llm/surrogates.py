@@ -27,12 +27,18 @@ from rollwatch.llm.common import read, stored
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+"),
     "ip": re.compile(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d)"),
-    "phone": re.compile(r"(?<!\w)(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-                        r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-                        r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"),
+    # National with a leading 0 (unless it is a date), area code in brackets, international, and North American.
+    "phone": re.compile(r"(?<![\w+])(?<!\d[.,:/-])(?=\(?(?:\d[ ./()-]{0,3}){9})(?!\d\d([./-])\d\d\1(?:\d\d){1,2}(?![\d./-]))"
+                        r"(?:\(0\d{1,4}\)[ ./-]?|0\d{1,4}(?: ?/ ?|[ .-]))\d{2,8}(?:([ .-])\d{2,8}(?:\2\d{2,8}){0,4})?(?!\d)"
+                        r"|(?<![\w+])(?<!\d[.,:/-])0[1-9]\d{8,9}(?!\d)"
+                        r"|(?<!\w)(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+                        r"|(?<!\w)\+(?=(?:\d[ ./()-]{0,3}){5})\d{1,3}(?:[ .-]?\(0\))?(?:[ ./-]?\d{1,4}){2,6}(?!\d)"
+                        r"|(?<![\d.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)"),
     "card": re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"),
     "secret": re.compile(r"(?<!\w)[0-9a-fA-F]{32,}(?!\w)"),
 }
+# Country codes, also after 00, with the 0 that may follow in brackets.
+DIALLED = re.compile(r"(?:00)?(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})0?")
 # Forms of address with the gender they imply.
 ADDRESS = {
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "госпожа"),
@@ -126,7 +132,7 @@ def proposal(key: bytes, kind: str, value: str, attempt: int) -> str:
         public = [n for n in range(1, 224) if n not in (10, 127, 169, 172, 192)]
         return ".".join([str(public[next(source) % len(public)]), *(str(next(source)) for _ in range(3))])
     if kind == "phone":
-        code = max(len(value) - 10, 0)
+        code = 1 if value[0] == "0" and value[1] != "0" else DIALLED.match(value).end() if len(value) > 10 else 0
         return value[:code] + str(2 + next(source) % 8) + disguised(value[code + 1:], source)
     if kind == "card":
         body = value[0] + disguised(value[1:-1], source)
