@@ -156,7 +156,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without texts in no known language: null, empty or without a letter."""
+    """``docs`` without texts in no known language: null, empty or without a letter.
+
+    A model that saw no language knows none to tell apart; the same texts go then.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("known"))
     return docs.join(known.distinct(), docs["doc_id"].eqNullSafe(F.col("known")), "left_semi")
 
