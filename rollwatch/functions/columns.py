@@ -80,7 +80,7 @@ def parse_payload(vals="vals") -> Column:
 def is_json_object(vals="vals") -> Column:
     """True when the whole text is one JSON object (not an array, scalar or invalid text, and
     nothing follows the object)."""
-    text = F.rtrim(_col(vals))
+    text = F.rtrim(_col(vals), F.lit(" \t\n\r"))
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False)) & text.endswith("}")
 

@@ -9,7 +9,8 @@ from rollwatch.plans import jobs
 
 
 def test_only_whole_json_objects_are_payloads(spark):
-    texts = {'{"key_tag": 1}': True, '{"key_tag": 1} ': True, '{"key_tag": 1} x': False, '{"a": 1}{"b": 2}': False,
+    texts = {'{"key_tag": 1}': True, '{"key_tag": 1} ': True, '{"key_tag": 1}\t\r\n': True,
+             '{"key_tag": 1} x': False, '{"a": 1}{"b": 2}': False,
              '{"a": {"b": [1]}}': True, "{}": True, "[1]": False, "1": False, "x": False, "": False}
     rows = spark.createDataFrame([(t,) for t in texts] + [(None,)], "vals string")
     got = {r[0]: bool(r[1]) for r in rows.select("vals", is_json_object("vals")).collect()}
