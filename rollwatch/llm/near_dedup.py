@@ -11,7 +11,7 @@ many comparisons as they have members:
 2. Only where a region's members still lie in different groups are they compared across groups,
    and only if their distances to the central member allow it: one minus the overlap is a metric,
    so two documents are at least as far apart as these distances differ. Pairs whose sketches
-   put them more than four standard deviations below the wanted overlap are left out too.
+   put them more than six standard deviations below the wanted overlap are left out too.
 
 A candidate becomes a link only after the whole shingle sets were compared. Documents with equal
 sets are one class from the start.
@@ -64,7 +64,7 @@ def with_hubs(members: DataFrame) -> DataFrame:
 
 
 def may_overlap(a: str, b: str, percent: int) -> Column:
-    """Whether two sketches are within four standard deviations of the wanted overlap."""
+    """Whether two sketches are within six standard deviations of the wanted overlap."""
     equal = F.lit(0)
     for i in range(Forest.VALUES // 16):
         unlike = F.col(a)[i].bitwiseXOR(F.col(b)[i])
@@ -72,7 +72,7 @@ def may_overlap(a: str, b: str, percent: int) -> Column:
         unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 2)).bitwiseAND(F.lit(0x1111111111111111))
         equal += 16 - F.bit_count(unlike)
     share = (1 + 15 * percent / 100) / 16  # unequal values agree in four bits one time in 16
-    return equal >= Forest.VALUES * share - 4 * (Forest.VALUES * share * (1 - share)) ** 0.5
+    return equal >= Forest.VALUES * share - 6 * (Forest.VALUES * share * (1 - share)) ** 0.5
 
 
 def remaining_pairs(placed: DataFrame, compared: DataFrame, labels: DataFrame, classes: DataFrame,
