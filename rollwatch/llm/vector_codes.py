@@ -264,7 +264,7 @@ def vector_codes(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES,
     whole = whole.where(F.size("vector") == length)
     seeds = np.array([r.vector for r in whole.orderBy(*order).select("vector").limit(entries).collect()], np.float64)
     books = scaled(seeds, length, parts)
-    books = books.reshape(len(books), parts, -1).transpose(1, 0, 2)
+    books = books.reshape(len(books), parts, books.shape[1] // parts).transpose(1, 0, 2)
     trees = stored(grown_trees(whole, length, parts), "vector-trees")
     for _ in range(rounds if len(seeds) else 0):
         books = improved(trees, books)
