@@ -24,7 +24,7 @@ from rollwatch.llm.common import read, stored
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 RUN_BYTES = 8 << 20
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 20  # pairs that a task holds in memory
 # Bytes of terms with A to Z as a to z; 0 elsewhere. Terms are ASCII letters and all other characters.
 LETTER = np.arange(256, dtype=np.uint8)
 LETTER[:128] = 0
@@ -39,6 +39,13 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], np.add.reduceat(values[order], starts) if len(starts) else values[:0]
 
 
+def summed_pairs(rows: np.ndarray) -> np.ndarray:
+    """Distinct pairs in the first two columns with the exact sum of the third."""
+    rows = rows[np.lexsort(rows.T[1::-1])]
+    starts = np.flatnonzero(np.append(True, (np.diff(rows[:, :2], axis=0) != 0).any(axis=1))[:len(rows)])
+    return np.column_stack((rows[starts, :2], np.add.reduceat(rows[:, 2], starts))) if len(rows) else rows
+
+
 def run_counts(data: np.ndarray, offsets: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
     """For each group of a run of texts and each term in it: group, term, occurrences, documents."""
     letters = LETTER[data]
@@ -129,17 +136,19 @@ def shared_term_corrections(items: DataFrame) -> DataFrame:
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("correction", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((0, 3), np.int64)
         for rows in batches:
             if not rows.num_rows:
                 continue
             path = rows.column("path")
             offsets = path.offsets.to_numpy().astype(np.int64)
             source, p, absent = (c.to_numpy() for c in path.flatten().flatten())
-            names, source = np.unique(source, return_inverse=True)
-            size = len(names)
-            for a, b, change in tree_corrections(offsets - offsets[0], source, p, absent, rows.column("times").to_numpy()):
-                keys, total = summed(a * size + b, change)
-                yield batch(schema, names[keys // size], names[keys % size], total)
+            for found in tree_corrections(offsets - offsets[0], source, p, absent, rows.column("times").to_numpy()):
+                held = summed_pairs(np.concatenate((held, np.column_stack(found))))
+                if len(held) > PAIRS_AT_ONCE:
+                    yield batch(schema, *held.T)
+                    held = held[:0]
+        yield batch(schema, *held.T)
 
     return (stored(paths, "term-paths").repartitionByRange("path").sortWithinPartitions("path")
             .mapInArrow(run, "a long, b long, correction long").groupBy("a", "b").agg(F.sum("correction").alias("correction")))
