@@ -1,20 +1,20 @@
 """Near-duplicate documents by an LSH forest.
 
-Every document has a MinHash signature in several orders ("trees"). Documents that agree on the
-first values of an order share a region there. There are so many trees that two documents with the
-wanted overlap share a region in all but one of five million cases, however many others are like
-them. Candidates come from regions in two rounds, so that groups of thousands of copies cost as
-many comparisons as they have members:
-
-1. Each member is compared with the region's most central one: the document whose regions are
-   shared by the most others, as an original's are by its edited copies.
-2. Only where a region's members still lie in different groups are they compared across groups,
-   and only if their distances to the central member allow it: one minus the overlap is a metric,
-   so two documents are at least as far apart as these distances differ. Pairs whose sketches
-   put them more than six standard deviations below the wanted overlap are left out too.
-
-A candidate becomes a link only after the whole shingle sets were compared. Documents with equal
-sets are one class from the start.
+Every document has a MinHash signature in several orders, the trees of the forest. Documents that
+agree on the first values of an order share a region of that tree. There are so many trees that two
+documents with the wanted overlap share a region in all but one of five million cases. The depth
+follows the crowd: members of a region with many documents also share deeper regions with those that
+have the longest common prefix with them. Links are found in two rounds, so that
+groups of thousands of copies cost little more than as many comparisons as they have members:
+
+1. Each member is compared with its regions' most central ones: the documents whose regions are
+   shared by the most others, as an original's are by its edited copies. Every comparison reads both whole
+   shingle sets and keeps their difference.
+2. Members of one centre that still lie in different groups may be linked with each other. If they
+   are, their differences from the centre have a known number of shingles in common, so one of the
+   rarest of them must already match. Only such pairs are compared, by their differences.
+
+Documents with equal sets are one class from the start.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwatch.llm.arrays import batch, byte_runs
@@ -33,6 +33,7 @@ from rollwatch.llm.shingle_sets import Forest, mixed, shingle_sets
 
 WORDS, PERCENT = 5, 80
 SALTS = 256
+CROWDED = 32  # members of a region from which its tree is followed further down
 
 
 def signatures(docs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -55,49 +56,32 @@ def signatures(docs: DataFrame, k: int, percent: int) -> DataFrame:
         .mapInArrow(run, "doc_id long, n long, same long, also long, keys array<long>, sketch array<long>")
 
 
-def with_hubs(members: DataFrame) -> DataFrame:
-    """``id, region, hub``: every member of a shared region with the region's most central member."""
+def forest_regions(classes: DataFrame) -> DataFrame:
+    """``id, region, size``: the regions that each document of ``classes`` (``id, keys, sketch``) shares.
+
+    In a crowded region eight further values of the tree's order lead to a deeper one.
+    """
+    def shared(members: DataFrame) -> DataFrame:
+        return members.join(members.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"), "region")
+
+    deeper = F.expr("shiftrightunsigned(sketch[tree % 16], 32 * (tree div 16 % 2)) & 4294967295")
+    spread = classes.select("id", "sketch", F.posexplode("keys").alias("tree", "region")).select("id", "region", deeper.alias("next"))
+    wide = stored(shared(spread), "regions")
+    deep = shared(wide.where(F.col("size") > CROWDED).select("id", F.xxhash64("region", "next").alias("region")))
+    return stored(wide.select("id", "region", "size").unionByName(deep), "region-members")
+
+
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """``a, b``: every member ``b`` of a region with the region's most central member ``a``."""
     weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
     hubs = (members.join(weight, "id").groupBy("region")
             .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub")))
-    return members.join(hubs, "region").select("id", "region", "hub")
-
-
-def may_overlap(a: str, b: str, percent: int) -> Column:
-    """Whether two sketches are within six standard deviations of the wanted overlap."""
-    equal = F.lit(0)
-    for i in range(Forest.VALUES // 16):
-        unlike = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1))
-        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 2)).bitwiseAND(F.lit(0x1111111111111111))
-        equal += 16 - F.bit_count(unlike)
-    share = (1 + 15 * percent / 100) / 16  # unequal values agree in four bits one time in 16
-    return equal >= Forest.VALUES * share - 6 * (Forest.VALUES * share * (1 - share)) ** 0.5
-
-
-def remaining_pairs(placed: DataFrame, compared: DataFrame, labels: DataFrame, classes: DataFrame,
-                    percent: int) -> DataFrame:
-    """``a, b``: members of one region that lie in different groups and may still be linked."""
-    distance = compared.select(F.col("a").alias("hub"), F.col("b").alias("id"), (1 - F.col("overlap")).alias("distance"))
-    rows = (placed.join(labels, F.col("id") == F.col("node"), "left").join(distance, ["hub", "id"], "left")
-            .select("id", "region", F.coalesce("label", "id").alias("label"),
-                    F.coalesce("distance", F.lit(0.0)).alias("distance")))
-    mixed = rows.groupBy("region").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
-    leaves = stored(rows.join(mixed, "region", "left_semi").join(classes.select("id", "n", "sketch", "keys"), "id"),
-                    "mixed-regions")
-    side = lambda x: leaves.select("region", *[F.col(c).alias(c + x) for c in leaves.columns if c != "region"])
-    within = F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - percent / 100 + 1e-9
-    sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    # A pair that shares several regions comes from the first of them only.
-    once = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("region")
-    return (side("_a").join(side("_b"), "region")
-            .where((F.col("label_a") < F.col("label_b")) & within & sized & may_overlap("sketch_a", "sketch_b", percent) & once)
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    return members.join(hubs, "region").select(F.col("hub").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
 
 
 def compared_sets(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """``a, b, overlap, linked``: the shared part of the union of two whole shingle sets, and
-    whether it reaches ``percent``.
+    """``a, b, linked, n_a, n_b, difference`` of two whole shingle sets: whether the shared part of
+    their union reaches ``percent``, their sizes, and the shingles that only one of them has.
 
     Each partner ``b`` travels to a copy of ``a``; a member with many partners is copied to up
     to ``SALTS`` places, so that no task has to compare them all.
@@ -106,25 +90,74 @@ def compared_sets(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> D
     partners = salted.join(texts, F.col("b") == F.col("id")).select("a", "salt", "b", "text")
     heads = (salted.select("a", "salt").distinct().join(texts, F.col("a") == F.col("id"))
              .select("a", "salt", F.lit(None).cast("long").alias("b"), "text"))
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("overlap", pa.float64()), ("linked", pa.bool_())])
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("linked", pa.bool_()), ("n_a", pa.int64()), ("n_b", pa.int64()),
+                        ("difference", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(0, np.uint64)
         for rows in batches:
             firsts, partners = rows.column("a").to_pylist(), rows.column("b").to_pylist()
-            made = []
             for first, _, data, offsets in byte_runs(rows.column("text")):
+                made = []
                 for i, shingles in enumerate(shingle_sets(data, offsets, k), first):
                     if partners[i] is None:  # sorts before the partners
                         head = shingles
                         continue
-                    both = len(np.intersect1d(head, shingles, assume_unique=True))
-                    union = len(head) + len(shingles) - both
-                    made.append((firsts[i], partners[i], both / union, 100 * both >= percent * union))
-            yield batch(schema, *(zip(*made) if made else ([],) * 4))
+                    apart = np.setxor1d(head, shingles, assume_unique=True)
+                    union = (len(head) + len(shingles) + len(apart)) // 2
+                    made.append((firsts[i], partners[i], 100 * (union - len(apart)) >= percent * union,
+                                 len(head), len(shingles), apart.view(np.int64)))
+                yield batch(schema, *(zip(*made) if made else ([],) * 6))
 
     return (heads.unionByName(partners).repartition("a", "salt").sortWithinPartitions("a", "salt", "b")
-            .select("a", "b", "text").mapInArrow(run, "a long, b long, overlap double, linked boolean"))
+            .select("a", "b", "text").mapInArrow(run, "a long, b long, linked boolean, n_a long, n_b long, difference array<long>"))
+
+
+def open_members(compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """The comparisons with centres whose members lie in different groups, and each member's group.
+
+    ``outside`` marks members that are not in their centre's group.
+    """
+    group = lambda node: labels.select(F.col("node").alias(node), F.col("label").alias(f"{node}_label"))
+    tagged = (compared.select("a", "b").join(group("a"), "a", "left").join(group("b"), "b", "left")
+              .select("a", "b", F.coalesce("b_label", "b").alias("label"),
+                      (F.coalesce("b_label", "b") != F.coalesce("a_label", "a")).alias("outside")))
+    mixed = tagged.groupBy("a").agg(F.count("*").alias("members"), F.max("outside").alias("any")).where("members > 1 and any")
+    return compared.join(tagged.join(mixed, "a", "left_semi"), ["a", "b"])
+
+
+def pairs_to_compare(members: DataFrame, percent: int) -> DataFrame:
+    """``x, y, a``: ``members`` of one centre ``a`` that lie in different groups and may be linked.
+
+    Two sets are linked when at most (100 - p) / (100 + p) times as many shingles as both have are in
+    one of them only. Let ``excess`` be the amount by which a document misses that limit with its centre,
+    in units of 1 / (100 + p). If two documents are linked, their differences from the centre share at least
+    (excess + excess' + 2 (100 - p) * size of the centre) / (2 (100 + p)) shingles. That is more than
+    none if one of them is outside the centre's group. In any common order of shingles, the first shared one must
+    leave ``room`` for the others; with the rarest shingles first, few other pairs meet there.
+    """
+    more, less = 100 + percent, 100 - percent
+    sized = members.select("a", "b", "label", "outside", "n_a", F.size("difference").alias("size"),
+                           (more * F.size("difference") - less * (F.col("n_a") + F.col("n_b"))).alias("excess"))
+    shingles = members.select("a", "b", F.explode("difference").alias("shingle"))
+    common = shingles.groupBy("a", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    rarest = Window.partitionBy("a", "b").orderBy("times", "shingle")
+    placed = (shingles.join(common, ["a", "shingle"], "left")
+              .withColumn("place", F.row_number().over(rarest) - 1).where("times > 1").join(sized, ["a", "b"])
+              .withColumn("room", 2 * more * (F.col("size") - F.col("place")) - 2 * less * F.col("n_a") - F.col("excess")))
+    side = lambda x: placed.select("a", "shingle", F.col("b").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("label", "outside", "excess", "room")])
+    return (side("x").where("outside_x").join(side("y"), ["a", "shingle"])
+            .where("label_x != label_y and excess_x <= room_y and excess_y <= room_x and (x < y or not outside_y)")
+            .groupBy("x", "y").agg(F.min("a").alias("a")))
+
+
+def linked_by_differences(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: the linked ones of ``pairs``, from their differences to the same centre."""
+    own = lambda x: members.select("a", F.col("b").alias(x), F.col("n_b").alias(f"n_{x}"), F.col("difference").alias(f"difference_{x}"))
+    apart = F.size("difference_x") + F.size("difference_y") - 2 * F.size(F.array_intersect("difference_x", "difference_y"))
+    return (pairs.join(own("x"), ["a", "x"]).join(own("y"), ["a", "y"])
+            .where((100 + percent) * apart <= (100 - percent) * (F.col("n_x") + F.col("n_y")))
+            .select(F.col("x").alias("a"), F.col("y").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -140,18 +173,14 @@ def near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) ->
     content = ["n", "same", "also"]
     classes = stored(signed.where("n > 0").groupBy(*content)
                      .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")), "classes")
-    spread = classes.where("id is not null").select("id", F.explode("keys").alias("region"))
-    shared = spread.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(spread.join(shared, "region"), "region-members")
-    wanted = members.select("id").distinct()
+    members = forest_regions(classes.where("id is not null"))
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("text is not null")
-                   .join(wanted, "id", "left_semi"), "region-texts")
-    placed = stored(with_hubs(members), "region-hubs")
-    pairs = placed.select(F.col("hub").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
-    compared = stored(compared_sets(pairs, texts, k, percent), "compared")
+                   .join(members.select("id").distinct(), "id", "left_semi"), "region-texts")
+    compared = stored(compared_sets(stored(hub_pairs(members), "hub-pairs"), texts, k, percent), "compared")
     labels = component_labels(compared.where("linked"))
-    rest = remaining_pairs(placed, compared, labels, classes, percent)
-    more = stored(compared_sets(rest, texts, k, percent).where("linked").select("a", "b"), "links")
+    mixed = stored(open_members(compared, labels), "open-members")
+    pairs = stored(pairs_to_compare(mixed, percent), "member-pairs")
+    more = stored(linked_by_differences(pairs, mixed, percent), "links")
     if not more.isEmpty():
         labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
     grouped = (classes.join(labels, F.col("id") == F.col("node"), "left")
