@@ -221,14 +221,17 @@ def duplicate_owners(docs: DataFrame, keep: str = "smallest", memory_bytes: int
 
 
 def drop_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` with one row of every set of equal texts, all columns kept."""
-    owners = duplicate_owners(docs, keep).where("kept").select("doc_id", "text_sha256").distinct()
-    digest = F.sha2(F.coalesce(F.col("d.text"), F.lit("")).cast("binary"), 256)
-    left = docs.alias("d").join(owners.alias("o"), F.col("d.doc_id").eqNullSafe(F.col("o.doc_id")))
-    same = left.where(digest == F.col("o.text_sha256"))
-    repeats = Window.partitionBy(F.col("o.doc_id"), F.col("o.text_sha256")).orderBy(F.lit(1))
-    numbered = same.select(F.struct("d.*").alias("row"), F.row_number().over(repeats).alias("repeat"))
-    return numbered.where("repeat = 1").select("row.*")
+    """``docs`` with one row of every set of equal texts, all columns kept.
+
+    The join with the owners and the search for repeated rows share one shuffle of the texts.
+    """
+    keys = ["digest", "id", "no_id"]
+    by_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id")
+    owners = duplicate_owners(docs, keep).where("kept").select(F.col("text_sha256").alias("digest"), *by_id).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"), *by_id)
+    repeats = Window.partitionBy(*keys).orderBy(F.lit(1))
+    return (rows.join(owners, keys, "left_semi").withColumn("repeat", F.row_number().over(repeats))
+            .where("repeat = 1").select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, path: str) -> DataFrame:
