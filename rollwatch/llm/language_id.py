@@ -162,8 +162,8 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("known"))
-    return docs.join(known.distinct(), docs["doc_id"].eqNullSafe(F.col("known")), "left_semi")
+    known = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("known")).distinct()
+    return docs.join(known, docs["doc_id"].eqNullSafe(known["known"]), "left_semi")
 
 
 def document_languages(spark: SparkSession, path: str) -> DataFrame:
