@@ -70,39 +70,22 @@ def relative_visibility(vis: DataFrame) -> DataFrame:
     return vis.select(*TAG_KEY, "probes", (F.col("probes") * 100.0 / top).alias("relative"))
 
 
-def densify(vis: DataFrame, buckets: DataFrame, width_by_group: DataFrame) -> DataFrame:
+def densify(vis: DataFrame, buckets: DataFrame) -> DataFrame:
     """Give every series of a (goal, record) a row in every bucket of that group, 0 where absent.
 
-    ``buckets`` holds the (goal, record, bucket) that have data and ``width_by_group`` the
-    (goal, record, width). Each series walks its group's bucket range with ``sequence`` and
-    keeps the buckets that have data: an equi-join on the bucket, never a cross join; the
-    grid grows with the time span, not with the number of probes.
+    ``buckets`` holds the (goal, record, bucket) that have data. Series meet the buckets of their
+    own group only, so the grid is the result itself: it grows with the buckets in use, not with the
+    time span between them or the number of probes.
     """
-    span = (buckets.groupBy("goal", "record")
-            .agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-            .join(width_by_group, ["goal", "record"]))
     series = vis.select("goal", "record", *SERIES).distinct()
-    grid = (series.join(span, ["goal", "record"])
-            .select("goal", "record", *SERIES,
-                    F.explode(F.sequence("lo", "hi", F.col("width").cast("long"))).alias("bucket"))
-            .join(buckets, ["goal", "record", "bucket"], "left_semi"))
-    return (grid.join(vis, TAG_KEY, "left")
+    return (buckets.join(series, ["goal", "record"]).join(vis, TAG_KEY, "left")
             .select(*TAG_KEY, F.coalesce("probes", F.lit(0)).cast("long").alias("probes")))
 
 
-def group_widths(rows: DataFrame) -> DataFrame:
-    """The bucket width of each (goal, record) present, derived from the bucket column's
-    definition: pubdelay uses the publication width, propdelay the record's TTL."""
-    return (rows.select("goal", "record").distinct()
-            .withColumn("width", F.when(F.col("goal") == "pubdelay", F.lit(PUBLICATION_WIDTH))
-                        .when(F.col("record") == "ds", F.lit(TTL_DS)).otherwise(F.lit(TTL_DNSKEY))))
-
-
 def densified_key_series(rows: DataFrame) -> DataFrame:
     """Dense key series over the buckets that have data for each goal and record."""
     vis = visibility(rows)
-    buckets = vis.select("goal", "record", "bucket").distinct()
-    return densify(vis, buckets, group_widths(rows))
+    return densify(vis, vis.select("goal", "record", "bucket").distinct())
 
 
 def key_series_wide(dense: DataFrame) -> DataFrame:
@@ -150,7 +133,7 @@ def observation_rows(obs: DataFrame, width=None) -> DataFrame:
                   .when(F.col("query_type") == "ds", F.lit(TTL_DS)).otherwise(F.lit(TTL_DNSKEY)))
     w = goal_width if width is None else (F.lit(width) if isinstance(width, int) else width)
     return (obs.select(F.col("monitoring_goal").alias("goal"), F.col("query_type").alias("record"),
-                       bucket_start("ts", w).alias("bucket"), w.alias("width"), "target",
+                       bucket_start("ts", w).alias("bucket"), "target",
                        key_class("flags").alias("key_class"), "key_tag", "vp")
             .distinct())
 
@@ -162,11 +145,10 @@ def key_report_from_rows(rows: DataFrame) -> DataFrame:
     none). Columns: goal, record, bucket, target, key_class, key_tag, probes, share.
     """
     buckets = rows.select("goal", "record", "bucket").distinct()
-    widths = rows.select("goal", "record", "width").distinct()
     keyed = rows.where(F.col("key_tag").isNotNull() & F.col("key_class").isin(REPORTED_KEY_CLASSES))
-    vis = keyed.groupBy(*TAG_KEY).agg(F.count(F.lit(1)).alias("probes"))
+    vis = keyed.groupBy(*TAG_KEY).agg(F.count("vp").alias("probes"))  # a fact without an address is no probe
     resp = responding_vps(keyed)
-    dense = densify(vis, buckets, widths)
+    dense = densify(vis, buckets)
     return (dense.join(resp, CLASS_KEY, "left")
             .select(*TAG_KEY, "probes", percent("probes", "responding").alias("share")))
 

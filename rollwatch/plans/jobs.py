@@ -152,10 +152,12 @@ def refresh_store(spark, data_dir, stop=None, lookback=300, zone=responses.DEFAU
 
 
 def append_observations(spark, data_dir, zone=responses.DEFAULT_ZONE):
-    """The fact store after appending all decoded facts, each fact once."""
+    """The fact store after appending all decoded facts, each fact once. The exported facts are
+    imported first, so the partitioned store holds them all."""
     t = _tables(spark, data_dir)
     run = new_run_dir(spark, "append")
     fact_store = store.FactStore(spark, f"{run}/store", seed=t.measurement_data)
+    fact_store.import_seed()
     store.ingest(t.probe_results, t.measurements, fact_store, run, zone)
     return fact_store.read()
 

@@ -13,9 +13,9 @@ from rollwatch.operators.visibility import KEY_REPORT_SQL
 from rollwatch.plans import jobs, reports
 
 
-@pytest.fixture(scope="module")
-def refreshed(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def refreshed(request, spark, data_root):
+    data_dir = os.path.join(data_root, request.param)
     added = export_form(jobs.refresh_store(spark, data_dir)).toPandas()
     return data_dir, added
 
