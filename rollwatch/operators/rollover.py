@@ -34,6 +34,29 @@ def served_spans(published: DataFrame) -> DataFrame:
             .withColumn("target_last", F.max("last").over(server)))
 
 
+def published_keys(sightings: DataFrame) -> DataFrame:
+    """Per published key its first publication and, once every server has dropped it, its last one."""
+    return (served_spans(sightings.where("goal = 'pubdelay'")).groupBy(*KEY)
+            .agg(F.min("first").alias("published"),
+                 F.when(F.bool_and(F.col("target_last") > F.col("last")), F.max("last")).alias("withdrawn")))
+
+
+def resolver_answers(sightings: DataFrame, keys: DataFrame, by: list[str]) -> DataFrame:
+    """Per key and resolver (``by``) that answered for the record while the key was published: its first
+    answer with the key (``returned``, NULL if none) and its last answer (``answered``).
+
+    The keys of a zone are few; each resolver answer meets those of its record, and is reduced to
+    one row per key and resolver before anything is shuffled.
+    """
+    key = bounded_broadcast(keys.select("record", F.col("key_class").alias("c"), F.col("key_tag").alias("t"),
+                                        "published", "withdrawn"))
+    returned = F.when((F.col("key_class") == F.col("c")) & (F.col("key_tag") == F.col("t")), F.col("ts"))
+    return (sightings.where("goal = 'propdelay'").join(key, "record")
+            .where((F.col("ts") >= F.col("published")) & (F.col("withdrawn").isNull() | (F.col("ts") <= F.col("withdrawn"))))
+            .groupBy("record", F.col("c").alias("key_class"), F.col("t").alias("key_tag"), "published", *by)
+            .agg(F.min(returned).alias("returned"), F.max("ts").alias("answered")))
+
+
 def key_rollover_phases(sightings: DataFrame) -> DataFrame:
     """Three rows per published key: when it was published, when every resolver had returned it,
     and when every server had withdrawn it (NULL while not reached).
@@ -41,18 +64,8 @@ def key_rollover_phases(sightings: DataFrame) -> DataFrame:
     Only resolvers that answered for the record while the key was published count; ``pending`` is
     the number of them that never returned the key in that time.
     """
-    keys = (served_spans(sightings.where("goal = 'pubdelay'")).groupBy(*KEY)
-            .agg(F.min("first").alias("published"),
-                 F.when(F.bool_and(F.col("target_last") > F.col("last")), F.max("last")).alias("withdrawn")))
-    # The keys of a zone are few; each resolver answer meets those of its record, and is reduced to
-    # one row per key and resolver before anything is shuffled.
-    key = bounded_broadcast(keys.select("record", F.col("key_class").alias("c"), F.col("key_tag").alias("t"),
-                                        "published", "withdrawn"))
-    returned = F.when((F.col("key_class") == F.col("c")) & (F.col("key_tag") == F.col("t")), F.col("ts"))
-    resolvers = (sightings.where("goal = 'propdelay'").join(key, "record")
-                 .where((F.col("ts") >= F.col("published")) & (F.col("withdrawn").isNull() | (F.col("ts") <= F.col("withdrawn"))))
-                 .groupBy("record", "c", "t", "vp").agg(F.min(returned).alias("returned")))
-    spread = (resolvers.groupBy("record", F.col("c").alias("key_class"), F.col("t").alias("key_tag"))
+    keys = published_keys(sightings)
+    spread = (resolver_answers(sightings, keys, ["vp"]).groupBy(*KEY)
               .agg(F.max("returned").alias("latest"), F.count_if(F.col("returned").isNull()).alias("pending")))
     pending = F.coalesce("pending", F.lit(0))
     steps = [("published", F.col("published"), F.lit(None)), ("withdrawn", F.col("withdrawn"), F.lit(None)),
@@ -62,6 +75,39 @@ def key_rollover_phases(sightings: DataFrame) -> DataFrame:
     return keys.join(spread, KEY, "left").select(*KEY, "published", F.inline(rows)).drop("published")
 
 
+def propagation_survival(sightings: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share of resolvers that still wait for a published key.
+
+    A resolver that stopped answering before it returned the key is censored: it counts as at risk up to its
+    last answer and never as updated. One row per key, IP version and time at which resolvers updated.
+    """
+    series = ["record", "target", "key_class", "key_tag"]
+    times = (resolver_answers(sightings, published_keys(sightings), ["target", "vp"])
+             .groupBy(*series, (F.coalesce("returned", "answered") - F.col("published")).alias("seconds"))
+             .agg(F.count("*").alias("leaving"), F.count("returned").alias("updated")))
+    later = Window.partitionBy(*series).orderBy(F.desc("seconds")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*series).orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (times.withColumn("at_risk", F.sum("leaving").over(later)).where("updated > 0")
+            .withColumn("waiting", F.product(1 - F.col("updated") / F.col("at_risk")).over(so_far))
+            .select(*series, "seconds", "at_risk", "updated", "waiting"))
+
+
+def incident_causes(incidents: DataFrame, changes: DataFrame, ttl: int = TTL, width: int = 2 * TTL) -> DataFrame:
+    """Each incident of bogus resolvers with the key-set changes of any server from one TTL before its first
+    bucket to the end of that bucket; an incident without any has one row of nulls.
+
+    Time is cut into bins as long as that period. A change lies in one bin and an incident touches at most two,
+    so they meet in an equi-join.
+    """
+    bin_ = lambda time: F.floor(time / F.lit(ttl + width))
+    start = F.col("start_bucket")
+    near = (incidents.select("target", "start_bucket", F.explode(F.sequence(bin_(start - ttl), bin_(start + width - 1))).alias("bin"))
+            .join(changes.select("record", F.col("target").alias("server"), F.col("bucket").alias("change_bucket"), "added", "removed",
+                                 bin_(F.col("bucket")).alias("bin")), "bin")
+            .where((F.col("change_bucket") >= start - ttl) & (F.col("change_bucket") < start + width)).drop("bin"))
+    return (incidents.select("target", "start_bucket", "end_bucket", "peak_share").join(near, ["target", "start_bucket"], "left"))
+
+
 def ds_swap_safety(sightings: DataFrame, ttl: int = TTL) -> DataFrame:
     """Per key with a DS, whether the DS came before every cache could hold the key
     (``ds_early``), or a server dropped the key before caches had lost the DS (``key_early``)."""

@@ -8,6 +8,9 @@ one task. A VP that saw two tags of a class counts once in the class denominator
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +102,49 @@ def key_series_wide(dense: DataFrame) -> DataFrame:
             .orderBy("goal", "record", "bucket"))
 
 
+def split_levels(values: list[int], min_length: int, min_shift: float) -> list[tuple[int, float, float]]:
+    """Places at which the level of a series shifts, each with the means before and after it.
+
+    A segment is split where the sum of deviations from its mean is largest (the earliest place
+    if equal), if the means of both sides differ by at least ``min_shift``; both sides are treated alike.
+    """
+    found, segments = [], [(0, len(values))]
+    while segments:
+        start, end = segments.pop()
+        size, sums = end - start, list(accumulate(values[start:end], initial=0))
+        places = range(min_length, size - min_length + 1)
+        if not places:
+            continue
+        # Whole numbers, so that equal sums are equal.
+        place = max(places, key=lambda i: abs(size * sums[i] - i * sums[size]))
+        left, right = sums[place], sums[size] - sums[place]
+        if abs(left * (size - place) - right * place) >= min_shift * place * (size - place):
+            found.append((start + place, left / place, right / (size - place)))
+            segments += [(start, start + place), (start + place, end)]
+    return found
+
+
+def share_change_points(report: DataFrame, min_buckets: int = 6, min_shift: float = 20.0) -> DataFrame:
+    """Buckets at which a key's share among resolvers shifts lastingly by ``min_shift`` percentage points.
+
+    ``report`` has the rows of the propagation report. Each level must last for ``min_buckets``
+    buckets; a constant series has no change point. A series has one value per TTL, so one task
+    holds years of it.
+    """
+    series = ["record", *SERIES]
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("bucket")
+        hundredths = [round(100 * share) for share in rows["share"]]
+        found = split_levels(hundredths, min_buckets, 100 * min_shift)
+        return rows.iloc[[place for place, _, _ in found]][[*series, "bucket"]].assign(
+            share_before=[before / 100 for _, before, _ in found], share_after=[after / 100 for _, _, after in found])
+
+    return (report.where(F.col("share").isNotNull()).select(*series, "bucket", "share").groupBy(*series)
+            .applyInPandas(run, "record string, target string, key_class string, key_tag int, bucket bigint, "
+                                "share_before double, share_after double"))
+
+
 def server_names(addresses: DataFrame) -> DataFrame:
     """One host name per address: a parent name wins, then the alphabetically smallest."""
     ranked = addresses.select("address", F.struct(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.columns import key_class
 from rollwatch.operators import facts as facts_ops
-from rollwatch.operators import keys, quality, responses, rollover, trust, visibility
+from rollwatch.operators import keys, outages, quality, responses, rollover, signing, trust, visibility
 from rollwatch.plans import monitor, reports, store
 from rollwatch.session import new_run_dir
 from rollwatch.sources.tables import Tables, load_tables
@@ -303,6 +303,40 @@ def bogus_diagnosis(spark, data_dir):
     return rollover.bogus_diagnosis(states, reports.key_sightings(t, new_run_dir(spark, "diagnosis-keys"), [PROP]))
 
 
+def propagation_survival(spark, data_dir):
+    """Share of resolvers still waiting for each published key over time; those that stopped answering are censored."""
+    return rollover.propagation_survival(reports.key_sightings(_tables(spark, data_dir), new_run_dir(spark, "survival")))
+
+
+def share_change_points(spark, data_dir, min_buckets=6, min_shift=20.0):
+    """Moments at which a key's share among resolvers shifts lastingly."""
+    return visibility.share_change_points(propagation_report(spark, data_dir), min_buckets, min_shift)
+
+
+def incident_causes(spark, data_dir, ttl=3600):
+    """The key and DS changes just before each incident of bogus resolvers."""
+    return reports.incident_causes(_tables(spark, data_dir), new_run_dir(spark, "causes"), ttl=ttl)
+
+
+# Signatures and DS digests
+
+def signature_inventory(spark, data_dir, zone=responses.DEFAULT_ZONE):
+    """Which keys sign the zone's key records at each server, since when, and how close they came to expiry."""
+    t = _tables(spark, data_dir)
+    return signing.signature_inventory(t.probe_results, t.measurements, zone)
+
+
+def ds_digest_check(spark, data_dir, zone=responses.DEFAULT_ZONE):
+    """DS records served by the parent against those that the served key-signing keys call for."""
+    t = _tables(spark, data_dir)
+    return signing.ds_digest_check(t.probe_results, t.measurements, zone)
+
+
+def vp_outages(spark, data_dir, gap=outages.GAP):
+    """Silent periods of every vantage point, and whether its whole probe was silent."""
+    return outages.vp_outages(_tables(spark, data_dir).probe_results, gap)
+
+
 # Key visibility
 
 def publication_visibility(spark, data_dir, width=visibility.PUBLICATION_WIDTH):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.operators import facts as facts_ops
-from rollwatch.operators import rollover, trust, visibility
+from rollwatch.operators import keys, rollover, trust, visibility
 from rollwatch.operators.responses import DEFAULT_ZONE
 from rollwatch.plans.monitor import open_store
 from rollwatch.plans.store import FactStore, materialize, refresh, write_snapshot
@@ -111,6 +111,17 @@ def trustchain_states(tables: Tables, run_dir: str, start: str | None = None, st
     return matrix, trust.vp_trust_states(matrix)
 
 
+def incident_causes(tables: Tables, run_dir: str, zone: str = DEFAULT_ZONE, ttl: int = rollover.TTL) -> DataFrame:
+    """Incidents of bogus resolvers with the key-set changes just before them, after one refresh of both goals."""
+    store = refreshed_store(tables, run_dir, ["trustchain", "pubdelay"], zone)
+    states = trust.vp_trust_states(trust.return_code_matrix(trust_observations(tables, store)))
+    incidents = materialize(trust.bogus_incidents(trust.trust_state_shares(trust.trust_state_counts(states))), f"{run_dir}/incidents")
+    published = facts_ops.observations(store.read(goals=["pubdelay"], dedupe=False), tables.measurements, exclusions(tables, store),
+                                       "pubdelay", facts_ops.KEY_RECORDS)
+    changes = keys.key_set_changes(visibility.visibility(visibility.key_rows(published)))
+    return rollover.incident_causes(incidents, changes, ttl)
+
+
 def trustchain_report(tables: Tables, run_dir: str, start: str | None = None, stop: str | None = None,
                       zone: str = DEFAULT_ZONE) -> DataFrame:
     """Secure, insecure and bogus resolver counts and shares per bucket and IP version;

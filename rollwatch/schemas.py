@@ -98,3 +98,11 @@ DECODED = T.StructType([
     T.StructField("return_code", T.StringType()),
     T.StructField("answers", T.ArrayType(ANSWER)),
 ])
+
+# Answer records of one response with their data as bytes.
+RECORDS = T.ArrayType(T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("type", T.IntegerType()),
+    T.StructField("ttl", T.LongType()),
+    T.StructField("data", T.BinaryType()),
+]))
