@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.columns import key_class
 from rollwatch.operators import facts as facts_ops
-from rollwatch.operators import keys, outages, quality, responses, rollover, signing, trust, visibility
+from rollwatch.operators import keys, outages, overlap, quality, responses, rollover, signing, trust, visibility
 from rollwatch.plans import monitor, reports, store
 from rollwatch.session import new_run_dir
 from rollwatch.sources.tables import Tables, load_tables
@@ -261,9 +261,9 @@ def propagation_report(spark, data_dir, start=None, stop=None, record=None, stor
                               record or KEY_RECORDS, start, stop, store_path=store_path)
 
 
-def trustchain_report(spark, data_dir, start=None, stop=None):
+def trustchain_report(spark, data_dir, start=None, stop=None, store_path=None):
     """Secure, insecure and bogus resolvers per two-TTL bucket and IP version, after refreshing the store."""
-    return reports.trustchain_report(_tables(spark, data_dir), new_run_dir(spark, "trustchain"), start, stop)
+    return reports.trustchain_report(_tables(spark, data_dir), new_run_dir(spark, "trustchain"), start, stop, store_path=store_path)
 
 
 def groundtruth_run(spark, data_dir, start=None, stop=None, store_path=None):
@@ -332,6 +332,18 @@ def ds_digest_check(spark, data_dir, zone=responses.DEFAULT_ZONE):
     return signing.ds_digest_check(t.probe_results, t.measurements, zone)
 
 
+def cache_expiry(spark, data_dir, zone=responses.DEFAULT_ZONE):
+    """When the last cached key set without a new key, or with a dropped one, ran out."""
+    t = _tables(spark, data_dir)
+    copies = signing.cached_copies(t.probe_results, t.measurements, t.excluded_vps, zone)
+    return signing.cache_expiry(store.materialize(copies, f"{new_run_dir(spark, 'cache-expiry')}/copies"))
+
+
+def key_overlap_sketches(spark, data_dir, ranges=overlap.RANGES):
+    """Estimated resolvers that returned both the old and the new key in each range of days."""
+    return reports.key_overlap(_tables(spark, data_dir), new_run_dir(spark, "overlap"), ranges)
+
+
 def vp_outages(spark, data_dir, gap=outages.GAP):
     """Silent periods of every vantage point, and whether its whole probe was silent."""
     return outages.vp_outages(_tables(spark, data_dir).probe_results, gap)

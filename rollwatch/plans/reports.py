@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.operators import facts as facts_ops
-from rollwatch.operators import keys, rollover, trust, visibility
+from rollwatch.operators import keys, overlap, rollover, trust, visibility
 from rollwatch.operators.responses import DEFAULT_ZONE
 from rollwatch.plans.monitor import open_store
 from rollwatch.plans.store import FactStore, materialize, refresh, write_snapshot
@@ -111,6 +111,12 @@ def trustchain_states(tables: Tables, run_dir: str, start: str | None = None, st
     return matrix, trust.vp_trust_states(matrix)
 
 
+def key_overlap(tables: Tables, run_dir: str, ranges=overlap.RANGES, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Resolvers that returned both of two keys in each range of days, from daily summaries in the run folder."""
+    sightings = key_sightings(tables, run_dir, ["propdelay"], zone)
+    return overlap.key_overlap(materialize(overlap.daily_sketches(sightings), f"{run_dir}/daily-sketches"), ranges)
+
+
 def incident_causes(tables: Tables, run_dir: str, zone: str = DEFAULT_ZONE, ttl: int = rollover.TTL) -> DataFrame:
     """Incidents of bogus resolvers with the key-set changes just before them, after one refresh of both goals."""
     store = refreshed_store(tables, run_dir, ["trustchain", "pubdelay"], zone)
@@ -123,10 +129,10 @@ def incident_causes(tables: Tables, run_dir: str, zone: str = DEFAULT_ZONE, ttl:
 
 
 def trustchain_report(tables: Tables, run_dir: str, start: str | None = None, stop: str | None = None,
-                      zone: str = DEFAULT_ZONE) -> DataFrame:
+                      zone: str = DEFAULT_ZONE, store_path: str | None = None) -> DataFrame:
     """Secure, insecure and bogus resolver counts and shares per bucket and IP version;
     empty (with a warning) when the data span fewer than two buckets."""
-    matrix, states = trustchain_states(tables, run_dir, start, stop, zone)
+    matrix, states = trustchain_states(tables, run_dir, start, stop, zone, store_path)
     shares = trust.trust_state_shares(trust.trust_state_counts(states))
     if not trust.has_enough_buckets(matrix):
         log.warning("not enough trust-chain measurements: fewer than two buckets; no report")

@@ -1,6 +1,7 @@
 """Signatures, DS digests, outages, survival, change points and incident causes against plain readings
 of the same rows in Python."""
 
+import datetime as dt
 import hashlib
 import itertools
 import os
@@ -10,9 +11,10 @@ from collections import defaultdict
 import pytest
 
 from compare import diff
-from rollwatch.functions.dns import raw_answers
-from rollwatch.operators import outages, rollover, signing, visibility
+from rollwatch.functions.dns import dnskey_tag, raw_answers
+from rollwatch.operators import outages, overlap, rollover, signing, visibility
 from rollwatch.plans import jobs, reports
+from rollwatch.session import new_run_dir
 from rollwatch.sources.tables import load_tables
 from wire import b64, dnskey, ds, message, name, record
 
@@ -127,7 +129,7 @@ def test_survival_counts_silent_resolvers_only_while_they_answer(spark):
 
 
 def test_survival_equals_a_plain_estimate(spark, folder):
-    sightings = reports.key_sightings(load_tables(spark, folder), f"{spark.sparkContext.getCheckpointDir()}/{os.path.basename(folder)}-survival")
+    sightings = reports.key_sightings(load_tables(spark, folder), new_run_dir(spark, "survival-test"))
     keys = {(r.record, r.key_class, r.key_tag): r for r in rollover.published_keys(sightings).collect()}
     times = defaultdict(lambda: [None, None])
     for s in sightings.where("goal = 'propdelay'").distinct().collect():
@@ -184,3 +186,57 @@ def test_every_incident_of_a_table_appears(spark, folder):
     found = {(r.target, r.start_bucket) for r in jobs.incident_causes(spark, folder).collect()}
     shares = jobs.trustchain_report(spark, folder)
     assert found == {(r.target, r.start_bucket) for r in jobs.trust.bogus_incidents(shares).collect()}
+
+
+def test_cache_expiry(spark, folder):
+    tables = load_tables(spark, folder)
+    registered = {m.msm_id: m for m in tables.measurements.collect() if m.monitoring_goal in ("pubdelay", "propdelay")}
+    excluded = {r.vp for r in tables.excluded_vps.collect()} | {None}
+    published, cached = defaultdict(list), defaultdict(list)
+    for msm, _, ts, vp, text in responses(spark, folder):
+        if msm not in registered or vp in excluded:
+            continue
+        for record_type, kind in (("dnskey", 48), ("ds", 43)):
+            own = [(ttl, data) for owner, k, ttl, data in raw_answers(text) or [] if owner == ZONE and k == kind]
+            if own:
+                keys = {("DS", struct.unpack_from("!H", d)[0]) if kind == 43 else (str(struct.unpack_from("!H", d)[0]), dnskey_tag(d)) for _, d in own}
+                place = published if registered[msm].monitoring_goal == "pubdelay" else cached
+                place[record_type, registered[msm].target].append((ts, ts + min(own)[0], keys))
+    expected = []
+    for record_type in ("dnskey", "ds"):
+        servers = [copies for (r, _), copies in published.items() if r == record_type]
+        for key in {k for copies in servers for c in copies for k in c[2]}:
+            first = min(ts for copies in servers for ts, _, keys in copies if key in keys)
+            ends = [(max((ts for ts, _, keys in copies if key in keys), default=None), max(copies, key=lambda c: c[0])[0]) for copies in servers]
+            dropped = min((last for last, end in ends if last is not None and last < end), default=None)
+            for target in "46":
+                copies = cached[record_type, target]
+                expected.append((record_type, *key, target, first, dropped,
+                                 max((e for ts, e, keys in copies if key not in keys and first <= ts <= (dropped or ts)), default=None),
+                                 max((e for _, e, keys in copies if key in keys), default=None)))
+    assert diff(map(tuple, jobs.cache_expiry(spark, folder).collect()), expected) is None
+
+
+def test_overlap_is_exact_for_few_resolvers(spark, folder):
+    """The last range is one day, and the first is given twice."""
+    ranges = (("2026-03-02", "2026-03-15"), ("2026-03-02", "2026-03-15"), ("2026-03-05", "2026-03-05"))
+    sightings = reports.key_sightings(load_tables(spark, folder), new_run_dir(spark, "overlap-test"), ["propdelay"]).collect()
+    expected = []
+    for first, last in sorted(set(ranges)):
+        seen = defaultdict(set)
+        for s in sightings:
+            if first <= dt.datetime.fromtimestamp(s.ts, dt.timezone.utc).date().isoformat() <= last:
+                seen[s.record, s.target, s.key_class, s.key_tag].add(s.vp)
+        expected += [(dt.date.fromisoformat(first), dt.date.fromisoformat(last), *a, b[3], len(seen[a] & seen[b]), len(seen[a] | seen[b]))
+                     for a in seen for b in seen if a[:3] == b[:3] and a[3] < b[3]]
+    assert expected
+    assert diff(map(tuple, jobs.key_overlap_sketches(spark, folder, ranges).collect()), expected) is None
+
+
+def test_overlap_error_is_small_for_many_resolvers(spark):
+    """100,000 resolvers, of which 40,000 return both keys, on different days."""
+    rows = spark.range(100_000).selectExpr("'dnskey' as record", "'4' as target", "'257' as key_class", "id", "concat(id, '_r') as vp")
+    days = [rows.where(part).selectExpr("*", f"{tag} as key_tag", f"{ts} as ts")
+            for part, tag, ts in (("id < 70000", 1, 1772600000), ("id < 30000", 1, 1772700000), ("id >= 30000", 2, 1772800000))]
+    found, = overlap.key_overlap(overlap.daily_sketches(days[0].unionByName(days[1]).unionByName(days[2])), overlap.RANGES[:1]).collect()
+    assert abs(found.vps_both - 40_000) < 5_000 and abs(found.vps_either - 100_000) < 5_000
