@@ -23,7 +23,7 @@ from rollwatch.llm.common import read, stored
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 PAIRS_AT_ONCE = 1 << 20  # pairs that a task holds in memory
 # Bytes of terms with A to Z as a to z; 0 elsewhere. Terms are ASCII letters and all other characters.
 LETTER = np.arange(256, dtype=np.uint8)
