@@ -1,15 +1,16 @@
 """Exact de-duplication with Patricia tries.
 
-Texts meet in partitions keyed by byte length and content hash. There their full bytes are
-inserted into a compressed radix trie: equal texts end in the same terminal node, which holds
-the id of the copy that stays. Two different texts with the same length and hash part inside
+Texts meet in partitions dealt by byte length and content hash. The full bytes of all texts of a
+partition go into one compressed radix trie: equal texts end in the same terminal node, which
+holds the id of the copy that stays. Different texts with the same length and hash part inside
 the trie, so the result never rests on a hash.
 
-Two passes keep hot texts apart. Every input partition first builds its own tries and hands on
+Two passes keep hot texts apart. Every input partition first builds a trie of its own and hands on
 one carrier per distinct text, so a text with a billion copies reaches the second pass once per
-input partition. When a first-pass task holds more than ``memory_bytes`` of text it spills whole
-subtrees, oldest first, as carriers; the second pass merges them like any others. In the second
-pass the rows arrive sorted by key and a subtree leaves memory as soon as its key has passed.
+input partition. When its trie holds more than ``memory_bytes`` of text, the first pass spills whole
+subtrees as carriers; the second pass merges them like any others. In the second pass the rows
+arrive sorted by length and hash, so a trie that has grown too large is complete up to the current
+key and leaves memory.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from rollwatch.llm.common import read, stored
 MEMORY_BYTES = 128 << 20
 BATCH_ROWS = 20_000
 BATCH_BYTES = 8 << 20
-FIRST_PASS = "grp long, doc_id long, copies long, length int, hash long, text binary"
+NODE_BYTES = 600  # a terminal with its node, besides its text
+FIRST_PASS = "grp long, doc_id long, copies long, text binary"
 SECOND_PASS = "grp long, keep_id long, group_size long, text_sha256 string"
 
 
@@ -65,20 +67,20 @@ class Trie:
 
     def insert(self, key: bytes, new_terminal) -> tuple[object, bool]:
         """The terminal at ``key`` and whether it is new (then made by ``new_terminal``)."""
-        node, rest = self.root, key
-        while rest:
-            child = node.children.get(rest[0])
+        node, at = self.root, 0
+        while at < len(key):
+            child = node.children.get(key[at])
             if child is None:
-                leaf = Node(rest, new_terminal())
-                node.children[rest[0]] = leaf
+                leaf = Node(key[at:], new_terminal())
+                node.children[key[at]] = leaf
                 return leaf.terminal, True
-            shared = common_prefix(child.edge, rest)
-            if shared < len(child.edge):
+            if not key.startswith(child.edge, at):
+                shared = common_prefix(child.edge, key[at:at + len(child.edge)])
                 middle = Node(child.edge[:shared])
                 child.edge = child.edge[shared:]
                 middle.children[child.edge[0]] = child
-                node.children[rest[0]] = child = middle
-            node, rest = child, rest[shared:]
+                node.children[key[at]] = child = middle
+            node, at = child, at + len(child.edge)
         if node.terminal is None:
             node.terminal = new_terminal()
             return node.terminal, True
@@ -86,22 +88,31 @@ class Trie:
 
     def terminals(self) -> Iterator[tuple[bytes, object]]:
         """Every string with its terminal."""
-        stack = [(b"", self.root)]
+        edges, stack = [], [(0, self.root)]
         while stack:
-            prefix, node = stack.pop()
-            prefix += node.edge
+            depth, node = stack.pop()
+            edges[depth:] = [node.edge]
             if node.terminal is not None:
-                yield prefix, node.terminal
-            stack.extend((prefix, child) for child in node.children.values())
+                yield b"".join(edges), node.terminal
+            stack.extend((depth + 1, child) for child in node.children.values())
+
+    def cut(self) -> Trie:
+        """Take the oldest subtree below the root out of the trie (the empty string goes with it)."""
+        part = Trie()
+        part.root.terminal, self.root.terminal = self.root.terminal, None
+        if self.root.children:
+            first = next(iter(self.root.children))
+            part.root.children[first] = self.root.children.pop(first)
+        return part
 
 
 class Owner:
-    """Terminal value: the id that stays, the number of copies, the groups it stands for."""
+    """Terminal value: the id that stays, the number of copies, the groups it stands for, the text's digest."""
 
-    __slots__ = ("best", "copies", "groups")
+    __slots__ = ("best", "copies", "groups", "digest")
 
     def __init__(self):
-        self.best, self.copies, self.groups = None, 0, []
+        self.best, self.copies, self.groups, self.digest = None, 0, [], None
 
     def add(self, doc_id, copies: int, largest: bool) -> None:
         self.copies += copies
@@ -130,69 +141,62 @@ class Rows:
 
 def first_pass(largest: bool, memory_bytes: int):
     """A task function: rows of one input partition to members and carriers."""
-    schema = pa.schema([("grp", pa.int64()), ("doc_id", pa.int64()), ("copies", pa.int64()),
-                        ("length", pa.int32()), ("hash", pa.int64()), ("text", pa.binary())])
-
-    def carriers(out: Rows, key, trie: Trie):
-        for text, owner in trie.terminals():
-            yield from out.add((owner.groups[0], owner.best, owner.copies, *key, text), len(text))
+    schema = pa.schema([("grp", pa.int64()), ("doc_id", pa.int64()), ("copies", pa.int64()), ("text", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_group = TaskContext.get().partitionId() << 33
-        tries: dict[tuple[int, int], Trie] = {}
-        held, out = 0, Rows(schema)
+        trie, held, out = Trie(), 0, Rows(schema)
         for batch in batches:
-            ids, lengths, hashes = (batch.column(n).to_pylist() for n in ("doc_id", "length", "hash"))
             texts = batch.column("text")
-            for i, doc_id in enumerate(ids):
-                text, key = texts[i].as_py(), (lengths[i], hashes[i])
-                trie = tries.get(key)
-                if trie is None:
-                    trie = tries[key] = Trie()
+            for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+                text = texts[i].as_py()
                 owner, new = trie.insert(text, Owner)
                 if new:
                     owner.groups.append(next_group)
                     next_group += 1
-                    held += len(text) + 600
+                    held += len(text) + NODE_BYTES
                 owner.add(doc_id, 1, largest)
-                yield from out.add((owner.groups[0], doc_id, None, None, None, None))
+                yield from out.add((owner.groups[0], doc_id, None, None))
                 while held > memory_bytes:
-                    oldest = next(iter(tries))
-                    subtree = tries.pop(oldest)
-                    held -= sum(len(t) + 600 for t, _ in subtree.terminals())
-                    yield from carriers(out, oldest, subtree)
-        for key, trie in tries.items():
-            yield from carriers(out, key, trie)
+                    for spilled, owner in trie.cut().terminals():
+                        held -= len(spilled) + NODE_BYTES
+                        yield from out.add((owner.groups[0], owner.best, owner.copies, spilled), len(spilled))
+        for text, owner in trie.terminals():
+            yield from out.add((owner.groups[0], owner.best, owner.copies, text), len(text))
         yield out.batch()
 
     return run
 
 
-def second_pass(largest: bool):
-    """A task function: carriers sorted by key to the owner of each first-pass group."""
+def second_pass(largest: bool, memory_bytes: int):
+    """A task function: carriers sorted by length and hash to the owner of each first-pass group."""
     schema = pa.schema([("grp", pa.int64()), ("keep_id", pa.int64()), ("group_size", pa.int64()),
                         ("text_sha256", pa.string())])
 
-    def finished(out: Rows, trie: Trie):
-        for text, owner in trie.terminals():
-            digest = hashlib.sha256(text).hexdigest()
+    def finished(out: Rows, owners: list[Owner]):
+        for owner in owners:
             for group in owner.groups:
-                yield from out.add((group, owner.best, owner.copies, digest))
+                yield from out.add((group, owner.best, owner.copies, owner.digest))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, trie, out = None, Trie(), Rows(schema)
+        current, trie, owners, held, out = None, Trie(), [], 0, Rows(schema)
         for batch in batches:
             groups, ids, copies, lengths, hashes = (
                 batch.column(n).to_pylist() for n in ("grp", "doc_id", "copies", "length", "hash"))
             texts = batch.column("text")
             for i, key in enumerate(zip(lengths, hashes)):
-                if key != current:
-                    yield from finished(out, trie)
-                    current, trie = key, Trie()
-                owner, _ = trie.insert(texts[i].as_py(), Owner)
+                if key != current and held > memory_bytes:
+                    yield from finished(out, owners)
+                    trie, owners, held = Trie(), [], 0
+                current, text = key, texts[i].as_py()
+                owner, new = trie.insert(text, Owner)
+                if new:
+                    owner.digest = hashlib.sha256(text).hexdigest()
+                    owners.append(owner)
+                    held += len(text) + NODE_BYTES
                 owner.add(ids[i], copies[i], largest)
                 owner.groups.append(groups[i])
-        yield from finished(out, trie)
+        yield from finished(out, owners)
         yield out.batch()
 
     return run
@@ -210,11 +214,11 @@ def duplicate_owners(docs: DataFrame, keep: str = "smallest", memory_bytes: int
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     largest = keep == "largest"
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-                        F.octet_length(text).alias("length"), F.xxhash64(text).alias("hash"))
-    rows = stored(keyed.mapInArrow(first_pass(largest, memory_bytes), FIRST_PASS), "dedup-first-pass")
-    owners = (rows.where("copies is not null").repartition("length", "hash")
-              .sortWithinPartitions("length", "hash").mapInArrow(second_pass(largest), SECOND_PASS))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    rows = stored(texts.mapInArrow(first_pass(largest, memory_bytes), FIRST_PASS), "dedup-first-pass")
+    carriers = rows.where("copies is not null").select("*", F.octet_length("text").alias("length"), F.xxhash64("text").alias("hash"))
+    owners = (carriers.repartition("length", "hash").sortWithinPartitions("length", "hash")
+              .mapInArrow(second_pass(largest, memory_bytes), SECOND_PASS))
     return (rows.where("copies is null").select("grp", "doc_id").join(owners, "grp")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
