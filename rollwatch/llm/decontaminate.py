@@ -5,7 +5,8 @@ five-word shingles. Items are partitioned by size, and each size class keeps as
 signature the k smallest shingle hashes of an item, with k taken from the class's largest size:
 a document that misses all k would miss more than the threshold allows, so the search loses
 nothing. Documents are read once; their shingles probe the signatures, and the few documents
-that hit one are compared with the whole shingle set of the item.
+that hit one are compared with the whole shingle set of the item. Signatures of a large benchmark
+are not broadcast; the shingles then travel with the id and a hash of their document.
 
 Everything is DataFrame code and runs inside the JVM.
 """
@@ -62,23 +63,30 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESH
     # At most k different widths; all but the last come from items shorter than a shingle.
     widths = sorted(r[0] for r in known.select("width").distinct().collect())
     small = known.select(F.sum(F.size("shingles"))).first()[0] or 0
-    bounded = F.broadcast if small <= BROADCAST_ROWS else (lambda df: df)
-    split = docs.select("doc_id", "text", words(F.col("text")).alias("w"))
+    in_place = small <= BROADCAST_ROWS
+    bounded = F.broadcast if in_place else (lambda df: df)
+    # A search in place has the text at hand. Where shingles are shuffled, they carry only its hash.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    carried = ["doc_id", "version", *(["text"] if in_place else [])]
+    split = texts.select(*carried, words(F.col("text")).alias("w"))
     found = None
     for width in widths:
         at = split.where(F.size("w") >= width).select(
-            "doc_id", "text", "w", F.explode(F.sequence(F.lit(0), F.size("w") - width)).alias("i"))
+            *carried, "w", F.explode(F.sequence(F.lit(0), F.size("w") - width)).alias("i"))
         shingle = F.concat_ws(" ", *[F.col("w")[F.col("i") + j] for j in range(width)])
-        hits = (at.select("doc_id", "text", F.xxhash64(shingle).alias("hash"))
+        hits = (at.select(*carried, F.xxhash64(shingle).alias("hash"))
                 .join(bounded(probes.where(F.col("width") == width).select("item_id", "hash")), "hash")
-                .select("doc_id", "text", "item_id"))
+                .select(*carried, "item_id"))
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        found = split.where("false").select("doc_id", "text", F.lit(None).cast(items.schema["item_id"].dataType)
-                                            .alias("item_id"))
-    candidates = (found.groupBy("doc_id", F.xxhash64("text").alias("version"))
-                  .agg(F.first("text").alias("text"), F.collect_set("item_id").alias("items"))
-                  .select("doc_id", words(F.col("text")).alias("w"), F.explode("items").alias("item_id")))
+        found = split.where("false").select(*carried, F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"))
+    listed = F.collect_set("item_id").alias("items")
+    if in_place:
+        hit = found.groupBy("doc_id", "version").agg(F.first("text").alias("text"), listed)
+    else:
+        keys = found.groupBy(F.col("doc_id").alias("hit_id"), F.col("version").alias("hit_version")).agg(listed)
+        hit = texts.join(keys, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("version") == F.col("hit_version")))
+    candidates = hit.select("doc_id", words(F.col("text")).alias("w"), F.explode("items").alias("item_id"))
     held = F.transform(F.sequence(F.lit(1), F.size("w") - F.col("width") + 1),
                        lambda i: F.array_join(F.slice("w", i, F.col("width")), " "))
     shared = F.size(F.array_intersect("shingles", held))
