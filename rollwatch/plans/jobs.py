@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.columns import key_class
 from rollwatch.operators import facts as facts_ops
-from rollwatch.operators import keys, outages, overlap, quality, responses, rollover, signing, trust, visibility
-from rollwatch.plans import monitor, reports, store
+from rollwatch.operators import (bitmaps, corrections, keys, outages, overlap, quality, responses, rollover, signing, trust,
+                                 visibility)
+from rollwatch.plans import monitor, reports, store, summary
 from rollwatch.session import new_run_dir
 from rollwatch.sources.tables import Tables, load_tables
 
@@ -272,6 +273,18 @@ def groundtruth_run(spark, data_dir, start=None, stop=None, store_path=None):
                                    store_path=store_path)
 
 
+def rollover_session(spark, data_dir, start=1772582400, store_path=None):
+    """Exclude resolvers that fail before ``start`` (epoch seconds), then report keys and trust states without them."""
+    return reports.rollover_session(_tables(spark, data_dir), new_run_dir(spark, "session"), start, store_path=store_path)
+
+
+def trust_corrections(spark, data_dir, runs=corrections.RUNS):
+    """Figures of closed trust-chain buckets that late results changed from one daily run to the next."""
+    t = _tables(spark, data_dir)
+    answers = corrections.first_answers(t.probe_results, t.measurements, t.excluded_vps)
+    return corrections.trust_corrections(answers, runs)
+
+
 def key_report_json(spark, data_dir):
     """The key visibility reports as one nested JSON document per goal, record and bucket."""
     rows = reports.key_reports(_tables(spark, data_dir), new_run_dir(spark, "key-reports"), [PUB, PROP])
@@ -399,6 +412,12 @@ def server_key_visibility(spark, data_dir):
     return visibility.server_key_visibility(vis, facts_ops.nameserver_addresses(t.nameservers))
 
 
+def vp_bitmaps(spark, data_dir, widths=bitmaps.WIDTHS, summary_path=None):
+    """Exact key visibility in buckets of several widths, from a lasting summary that each refresh extends.
+    ``summary_path`` continues an existing summary."""
+    return summary.summarised_visibility(_tables(spark, data_dir), new_run_dir(spark, "summary"), widths, path=summary_path)
+
+
 def key_class_census(spark, data_dir):
     """Facts, VPs and tags per key class, showing which classes reports leave out."""
     t = _tables(spark, data_dir)

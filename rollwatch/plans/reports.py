@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollwatch.operators import facts as facts_ops
 from rollwatch.operators import keys, overlap, rollover, trust, visibility
 from rollwatch.operators.responses import DEFAULT_ZONE
-from rollwatch.plans.monitor import open_store
+from rollwatch.plans.monitor import failing_vps, open_store
 from rollwatch.plans.store import FactStore, materialize, refresh, write_snapshot
 from rollwatch.sources.tables import Tables
 
@@ -165,6 +165,34 @@ def groundtruth_run(tables: Tables, run_dir: str, start: str | None = None, stop
     return merged
 
 
+def rollover_session(tables: Tables, run_dir: str, start: int, zone: str = DEFAULT_ZONE,
+                     store_path: str | None = None) -> DataFrame:
+    """Exclude resolvers that fail before ``start``, then report keys and trust states from ``start`` on.
+
+    One refresh serves all reports. The failing resolvers join the store's exclusion set, which this and
+    every later report on the store applies; their facts stay stored. One row per row of the publication,
+    propagation and trust-chain reports: goal, record, bucket, target, series, probes, share.
+    """
+    store = open_store(tables.spark, store_path or f"{run_dir}/store", tables.measurement_data, tables.excluded_vps)
+    refresh(tables.probe_results, tables.measurements, store, f"{run_dir}/refresh", zone=zone)
+    failing = failing_vps(store, tables.measurements, start - 1, run_dir)
+    if failing is not None:
+        store.exclude(failing)
+    excluded = store.exclusions()
+    observed = facts_ops.observations(store.read(goals=["pubdelay", "propdelay"]), tables.measurements, excluded,
+                                      ["pubdelay", "propdelay"], list(facts_ops.KEY_RECORDS), start)
+    key_rows = visibility.key_report_from_rows(materialize(visibility.observation_rows(observed), f"{run_dir}/key-rows"))
+    trusted = facts_ops.observations(store.read(goals=["trustchain"]), tables.measurements, excluded, "trustchain", start=start)
+    matrix = materialize(trust.return_code_matrix(trusted), f"{run_dir}/reported-matrix")
+    shares = trust.trust_state_shares(trust.trust_state_counts(trust.vp_trust_states(matrix)))
+    if not trust.has_enough_buckets(matrix):
+        shares = shares.limit(0)
+    series = F.concat_ws(":", "key_class", F.col("key_tag").cast("string")).alias("series")
+    return (key_rows.select("goal", "record", "bucket", "target", series, "probes", "share")
+            .unionByName(shares.select(F.lit("trustchain").alias("goal"), F.lit(None).cast("string").alias("record"), "bucket",
+                                       "target", F.col("state").alias("series"), "probes", "share")))
+
+
 def trust_observations(tables: Tables, store: FactStore, start: str | None = None, stop: str | None = None) -> DataFrame:
     """Trust-chain observations of a store already refreshed."""
     return facts_ops.observations(store.read(goals=["trustchain"]), tables.measurements, exclusions(tables, store),
