@@ -1,8 +1,8 @@
 """Replace personal data and secrets by keyed surrogates.
 
-E-mail addresses, telephone and card numbers, IPv4 addresses, hexadecimal secrets and names after
-a form of address are replaced by invented values of the same type, script, gender and layout. So
-is every other mention of such a name in the same document, with or without the form of address.
+E-mail addresses, telephone, card and bank account numbers, IP addresses, secrets (hexadecimal ones
+and access keys with a known prefix) and names after a form of address are replaced by invented
+values of the same type, script, gender and layout, with right check digits. So is every other mention of such a name in the same document, with or without the form of address.
 A value has the same surrogate wherever it appears, so that references survive, and different
 values have different ones: proposals for all distinct values of the corpus are compared with
 each other and with the real values, and whichever collides draws again.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -37,6 +38,10 @@ PATTERNS = {
     "card": re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"),
     "secret": re.compile(r"(?<!\w)[0-9a-fA-F]{32,}(?!\w)"),
 }
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+IPV6 = re.compile(r"(?<![\w:.])(?=[0-9a-fA-F]{0,4}:)(?=[a-fA-F:]{0,38}\d)[0-9a-fA-F:]{4,39}(?![\w:])")
+# Access keys of common services: the prefix stays, what follows is secret.
+KEY = re.compile(r"(?<!\w)(?:(AKIA|ASIA)[A-Z0-9]{16}|(gh[oprsu]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-|AIza)[\w-]{16,})(?!\w)")
 # Country codes, also after 00, with the 0 that may follow in brackets.
 DIALLED = re.compile(r"(?:00)?(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})0?")
 # Forms of address with the gender they imply.
@@ -65,6 +70,29 @@ NAMES = {
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 
 
+def iban_remainder(account: str) -> int:
+    """An account number modulo 97, country and check digits last, letters as 10 to 35: 1 if it is valid."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def coded_mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Bank account numbers, IPv6 addresses and access keys, as ``mentions`` gives them."""
+    for m in IBAN.finditer(text):
+        account = m[0]
+        while account and iban_remainder(account.replace(" ", "")) != 1:
+            account = account.rpartition(" ")[0]  # a word in capitals may follow the number
+        if len(account) > 12:
+            yield m.start(), m.start() + len(account), "iban", account.replace(" ", "")
+    for m in IPV6.finditer(text):
+        try:
+            address = ipaddress.IPv6Address(m[0])
+        except ValueError:
+            continue  # a time of day, say
+        if int(address) >> 64:  # not the machine itself
+            yield m.start(), m.end(), "ipv6", address.exploded
+    yield from ((m.start(), m.end(), "key", m[0]) for m in KEY.finditer(text))
+
+
 def mentions(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and plain value of everything to replace, left to right."""
     found = []
@@ -74,6 +102,7 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
         for kind in ("secret", "card", "phone", "ip"):
             found += [(m.start(), m.end(), kind, m[0].lower() if kind in ("secret", "ip") else re.sub(r"\D", "", m[0]))
                       for m in PATTERNS[kind].finditer(text)]
+    found += coded_mentions(text)
     names = {}
     for m in NAME.finditer(text):
         gender, last = GENDER[m[1]], m.start(2) + max(m[2].rfind(" "), m[2].rfind("\xa0"))
@@ -139,6 +168,12 @@ def proposal(key: bytes, kind: str, value: str, attempt: int) -> str:
         return body + luhn_digit(body)
     if kind == "secret":
         return disguised(value, source, "abcdef")
+    if kind == "ipv6":
+        return "2" + disguised(value[1:], source, "abcdef")
+    if kind in ("iban", "key"):
+        kept = 4 if kind == "iban" else KEY.match(value).end(KEY.match(value).lastindex)
+        made = value[:kept] + "".join(s.upper() if c.isupper() else s for s, c in zip(disguised(value[kept:].lower(), source), value[kept:]))
+        return made if kind == "key" else f"{made[:2]}{98 - iban_remainder(made[:2] + '00' + made[4:]):02d}{made[4:]}"
     role, gender, script = kind.split("-")
     syllables, given, family = NAMES[script]
     # Each failed attempt may lengthen the name, so that there are always enough of them.
@@ -148,9 +183,14 @@ def proposal(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 def rendered(mention: str, kind: str, surrogate: str) -> str:
     """The surrogate in the layout and case of the mention."""
-    if kind in ("phone", "card"):
-        digits = iter(surrogate)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+    if kind in ("phone", "card", "iban"):
+        signs = iter(surrogate)
+        return "".join(next(signs) if c.isalnum() else c for c in mention)
+    if kind == "key":
+        return surrogate
+    if kind == "ipv6":
+        short = str(ipaddress.IPv6Address(surrogate))
+        return short.upper() if mention.upper() == mention != mention.lower() else short
     if kind in ("email", "secret"):
         return "".join(s.upper() if m.isupper() else s for s, m in zip(surrogate, mention))
     if kind == "ip":
