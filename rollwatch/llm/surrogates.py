@@ -83,7 +83,7 @@ def coded_mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
             account = account.rpartition(" ")[0]  # a word in capitals may follow the number
         if len(account) > 12:
             yield m.start(), m.start() + len(account), "iban", account.replace(" ", "")
-    for m in IPV6.finditer(text):
+    for m in IPV6.finditer(text) if text.count(":") > 1 else ():
         try:
             address = ipaddress.IPv6Address(m[0])
         except ValueError:
