@@ -7,7 +7,7 @@ import pytest
 
 import wire
 from rollwatch.functions.columns import key_tag
-from rollwatch.functions.dns import decode_batch, decode_text, dnskey_tag
+from rollwatch.functions.dns import _read_keys, decode_batch, decode_text, dnskey_tag
 
 # Example messages for the zone example.com., with compressed owner names.
 TWO_DNSKEYS = ("AAGBgAABAAIAAAAAB2V4YW1wbGUDY29tAAAwAAHADAAwAAEAAA4QACQBAQMPl02Woi0iS8Aa25FQkUd9RMzZHJpBoRQw"
@@ -79,6 +79,24 @@ def test_batch_keeps_nulls_and_order():
     assert out[2]["malformed"] and out[2]["answers"] is None
 
 
+def test_key_answers_have_tags_and_times_to_live():
+    key, signature = wire.dnskey(257, 3, 13, b"\x01" * 64), wire.record(wire.pointer(12), 46, b"\0" * 20)
+    both = wire.message(answers=[wire.record(wire.pointer(12), 48, key, ttl=60), signature,
+                                 wire.record(wire.pointer(12), 43, wire.ds(7), ttl=90)])
+    found = _read_keys(pa.array([wire.b64(both), None, "AAAA", SERVFAIL])).to_pylist()
+    assert found == [[{"name": "example.com.", "type": 48, "ttl": 60, "flags": 257, "tag": dnskey_tag(key)},
+                      {"name": "example.com.", "type": 43, "ttl": 90, "flags": None, "tag": 7}], None, None, []]
+
+
+def test_key_texts_can_be_left_out():
+    whole, short = (decode_batch(pa.array([TWO_DNSKEYS, ONE_DS, SERVFAIL, "AAAA", None]), k).to_pylist() for k in (True, False))
+    assert whole[0]["answers"][1]["key"] == "AQID"
+    for message in whole[:3]:
+        for answer in message["answers"]:
+            answer["key"] = None
+    assert short == whole
+
+
 # Key-tag vectors: flags, protocol, algorithm, base64 key, expected tag.
 KEY_TAGS = [
     (257, 3, 15, "l02Woi0iS8Aa25FQkUd9RMzZHJpBoRQwAQEX1SxZJA4=", 3613),
