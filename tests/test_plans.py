@@ -5,7 +5,10 @@ import os
 
 import pytest
 
+from rollwatch.operators.facts import new_facts
+from rollwatch.operators.signing import cached_copies
 from rollwatch.plans import jobs
+from rollwatch.sources.tables import load_tables
 
 
 def plan_of(df, capsys):
@@ -51,3 +54,21 @@ def test_both_goals_are_read_in_one_scan(spark, data_dir, capsys, name, scans):
     plan = plan_of(getattr(jobs, name)(spark, data_dir), capsys)
     reads = [line for line in plan.splitlines() if line.startswith("Location:") and "measurement_data" in line]
     assert len(reads) == scans
+
+
+def test_new_facts_are_found_without_sorting(spark, data_dir, capsys):
+    """Also when neither side is small enough to broadcast."""
+    facts = jobs.stored_facts(spark, data_dir)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(new_facts(facts, facts.where("ts % 2 = 0")), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "HashAggregate" in plan and "Join" not in plan and "Sort" not in plan
+
+
+def test_cached_copies_take_key_tags_from_the_reader(spark, data_dir, capsys):
+    t = load_tables(spark, data_dir)
+    plan = plan_of(cached_copies(t.probe_results, t.measurements, t.excluded_vps), capsys)
+    assert "read_keys" in plan and "regexp_extract_all" not in plan
